@@ -7,7 +7,7 @@ from averaging category percentages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import date_range_filter, utc_date
@@ -77,7 +77,7 @@ def restrict_to_series(forecast: DataFrame, other: DataFrame) -> DataFrame:
     return forecast.join(other.select(*SERIES).distinct(), SERIES, "left_semi")
 
 
-def wape_report(aligned: DataFrame, by: str = "category") -> DataFrame:
+def wape_report(aligned: DataFrame, by: str = "category", overall_label: str = "OVERALL") -> DataFrame:
     """Per group: n_series, n_predictions, total_actual, weighted_mape_pct; plus OVERALL.
 
     OVERALL sums the group counts and unrounded error totals.  Empty input gives
@@ -89,7 +89,7 @@ def wape_report(aligned: DataFrame, by: str = "category") -> DataFrame:
         F.sum("actual").alias("total_actual"),
         F.sum("abs_error").alias("total_abs_error"))
     overall = per.agg(
-        F.lit("OVERALL").alias(by),
+        F.lit(overall_label).alias(by),
         F.sum("n_series").alias("n_series"),
         F.sum("n_predictions").alias("n_predictions"),
         F.sum("total_actual").alias("total_actual"),
@@ -145,3 +145,122 @@ def compare_models(pair: DataFrame, by: str = "category") -> DataFrame:
         F.col("total_actual").cast("long").alias("total_actual"),
         pct_ratio(F.col("total_abs_error"), F.col("total_actual")).alias("weighted_mape_pct"))
     return out.orderBy(by, "model_name")
+
+
+def quantile_at(level: float):
+    """The quantile prediction stored at `level`, or NULL when the run has no such level."""
+    pu = "predicted_units_sold"
+    return F.try_element_at(
+        F.filter(F.arrays_zip(F.col(f"{pu}.quantile_values").alias("q"),
+                              F.col(f"{pu}.quantile_predictions").alias("p")),
+                 lambda x: x["q"] == F.lit(level)), F.lit(1))["p"]
+
+
+def with_quantile_levels(df: DataFrame, levels=(0.1, 0.5, 0.9)) -> DataFrame:
+    """Normalised rows plus one column per quantile level (p10, p50, p90)."""
+    return df.select(
+        "run_id", "series_id", "store_id", "sku_id", parse_day(F.col("sale_date")).alias("sale_date"),
+        F.col("predicted_units_sold.value").try_cast("double").alias("predicted"),
+        *[quantile_at(q).alias(f"p{int(round(q * 100))}") for q in levels])
+
+
+def _with_overall(per_group: DataFrame, rows: DataFrame, by: str, aggs: list, label: str = "OVERALL"):
+    """Per-group aggregates plus the same aggregates over all rows under `label`."""
+    overall = rows.agg(*aggs).withColumn(by, F.lit(label))
+    return per_group.unionByName(overall)
+
+
+def accuracy_metrics(aligned: DataFrame, by: str = "category") -> DataFrame:
+    """WAPE, MAPE, sMAPE, RMSE and bias per group plus OVERALL (actuals > 0)."""
+    e = F.col("predicted") - F.col("actual")
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.abs(e)).alias("_ae"), F.sum("actual").alias("_a"),
+            F.avg(F.abs(e) / F.col("actual")).alias("_mape"),
+            F.avg(2 * F.abs(e) / (F.abs(F.col("predicted")) + F.col("actual"))).alias("_smape"),
+            F.avg(e * e).alias("_mse"), F.sum(e).alias("_se")]
+    g = _with_overall(aligned.groupBy(by).agg(*aggs), aligned, by, aggs)
+    return g.select(by, "n", pct_ratio(F.col("_ae"), F.col("_a")).alias("wape"),
+                    F.round(100 * F.col("_mape"), 2).alias("mape"),
+                    F.round(100 * F.col("_smape"), 2).alias("smape"),
+                    F.sqrt("_mse").alias("rmse"), pct_ratio(F.col("_se"), F.col("_a")).alias("bias_pct"))
+
+
+def rmsse(interval_fc: DataFrame, fact: DataFrame, history_end: str = "2024-12-31",
+          start: str = HOLDOUT_START, end: str = HOLDOUT_END) -> DataFrame:
+    """Holdout MSE over the mean squared one-step change of the series' own history."""
+    fc = normalize_interval_forecast(interval_fc, start, end)
+    actual = fact.where(date_range_filter("sale_date", start, end) & F.col("units_sold").isNotNull()) \
+        .select("store_id", "sku_id", "sale_date", F.col("units_sold").alias("actual"))
+    err = (fc.join(actual, ["store_id", "sku_id", "sale_date"])
+             .groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"),
+                                   F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)).alias("mse")))
+    hist = (fact.where((F.col("sale_date") <= F.lit(history_end).cast("date")) & F.col("units_sold").isNotNull())
+                .join(err.select(*SERIES), SERIES, "left_semi")
+                .select(*SERIES, "sale_date", "units_sold"))
+    w = Window.partitionBy(*SERIES).orderBy("sale_date")
+    diffs = hist.withColumn("d", F.col("units_sold") - F.lag("units_sold").over(w))
+    scale = diffs.groupBy(*SERIES).agg(F.avg(F.pow(F.col("d").cast("double"), 2)).alias("scale"))
+    out = err.join(scale, SERIES, "left")
+    return out.select(*SERIES, "n", "mse", "scale",
+                      F.when(F.col("scale") > 0, F.sqrt(F.col("mse") / F.col("scale"))).alias("rmsse"))
+
+
+def zero_demand(interval_fc: DataFrame, fact: DataFrame, start: str = HOLDOUT_START,
+                end: str = HOLDOUT_END, by: str = "category") -> DataFrame:
+    fc = interval_fc.select("store_id", "sku_id", utc_date(F.col("forecast_timestamp")).alias("sale_date"),
+                            "forecast_value")
+    zeros = fact.where(date_range_filter("sale_date", start, end) & (F.col("units_sold") == 0)) \
+        .select("store_id", "sku_id", "sale_date", by)
+    j = fc.join(zeros, ["store_id", "sku_id", "sale_date"])
+    v = F.col("forecast_value")
+    aggs = [F.count(F.lit(1)).alias("n_zero_days"), F.avg(F.abs(v)).alias("mean_abs_forecast"),
+            F.avg((v < 0.5).cast("double")).alias("share_below_half"), F.count_if(v < 0).alias("n_negative")]
+    return _with_overall(j.groupBy(by).agg(*aggs), j, by, aggs).select(
+        by, "n_zero_days", "mean_abs_forecast", "share_below_half", "n_negative")
+
+
+def interval_coverage(interval_fc: DataFrame, fact: DataFrame, start: str = HOLDOUT_START,
+                      end: str = HOLDOUT_END, by: str = "category") -> DataFrame:
+    fc = interval_fc.select("store_id", "sku_id", utc_date(F.col("forecast_timestamp")).alias("sale_date"),
+                            F.col("prediction_interval_lower_bound").alias("lo"),
+                            F.col("prediction_interval_upper_bound").alias("hi"))
+    act = fact.where(date_range_filter("sale_date", start, end) & F.col("units_sold").isNotNull()) \
+        .select("store_id", "sku_id", "sale_date", F.col("units_sold").alias("actual"), by)
+    j = fc.join(act, ["store_id", "sku_id", "sale_date"])
+    inside = (F.col("lo") <= F.col("actual")) & (F.col("actual") <= F.col("hi"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(inside).alias("n_inside"),
+            F.avg(F.col("hi") - F.col("lo")).alias("mean_width")]
+    g = _with_overall(j.groupBy(by).agg(*aggs), j, by, aggs)
+    return g.select(by, "n", "n_inside", pct_ratio(F.col("n_inside"), F.col("n")).alias("coverage_pct"),
+                    "mean_width")
+
+
+def rolling_wape(aligned: DataFrame, days: int = 7, start: str = HOLDOUT_START, end: str = HOLDOUT_END,
+                 by: str = "category") -> DataFrame:
+    """Trailing `days`-day WAPE for each holdout day and group that has rows in its window."""
+    daily = aligned.groupBy(by, "sale_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("actual").alias("_a"), F.sum("abs_error").alias("_e"))
+    groups = daily.select(by).distinct()
+    grid = groups.select(by, F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                         .alias("sale_date"))
+    full = grid.join(daily, [grid[by].eqNullSafe(daily[by]), grid.sale_date == daily.sale_date], "left") \
+        .select(grid[by].alias(by), grid.sale_date.alias("sale_date"), "_n", "_a", "_e")
+    w = Window.partitionBy(by).orderBy(F.unix_date("sale_date")).rangeBetween(-(days - 1), 0)
+    out = full.select(by, "sale_date", F.sum("_n").over(w).alias("n"), F.sum("_a").over(w).alias("total_actual"),
+                      F.sum("_e").over(w).alias("_err"))
+    return out.where(F.col("n") > 0).select(
+        by, "sale_date", F.col("n").cast("long").alias("n"), F.col("total_actual").cast("long").alias("total_actual"),
+        pct_ratio(F.col("_err"), F.col("total_actual")).alias("wape_7d"))
+
+
+def skill_vs_benchmark(aligned: DataFrame, benchmark: DataFrame, by: str = "category") -> DataFrame:
+    """WAPE of the model and of a benchmark on the rows both cover; skill = 1 - ratio."""
+    bench = benchmark.where(F.col("forecast").isNotNull()).select(
+        "store_id", "sku_id", "sale_date", F.col("forecast").alias("bench"))
+    j = aligned.join(bench, ["store_id", "sku_id", "sale_date"])
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("abs_error").alias("_em"),
+            F.sum(F.abs(F.col("bench") - F.col("actual"))).alias("_eb"), F.sum("actual").alias("_a")]
+    g = _with_overall(j.groupBy(by).agg(*aggs), j, by, aggs)
+    wm = F.try_divide(100.0 * F.col("_em"), F.col("_a").cast("double"))
+    wn = F.try_divide(100.0 * F.col("_eb"), F.col("_a").cast("double"))
+    return g.select(by, "n", F.round(wm, 2).alias("wape_model"), F.round(wn, 2).alias("wape_naive"),
+                    F.when(wn != 0, 1 - wm / wn).alias("skill"))

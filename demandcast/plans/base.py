@@ -54,3 +54,19 @@ class Stages:
     def fact(self) -> DataFrame:
         """F: the curated 32-column daily fact."""
         return curate(self.clean, self.store_dim, self.sku_dim)
+
+
+def tables_root(spark: SparkSession) -> str:
+    """Where jobs publish their tables: a folder under the session's checkpoint root."""
+    from ..session import checkpoint_root
+    return f"{checkpoint_root(spark).rstrip('/')}/tables"
+
+
+def publish(df: DataFrame, name: str, partition_by: list | None = None, sort_by: list | None = None,
+            description: str | None = None) -> DataFrame:
+    """Writes `df` as a new version of table `name` and returns the committed table."""
+    from ..sources import tables
+    spark = df.sparkSession
+    root = tables_root(spark)
+    tables.write_table(df, root, name, partition_by, sort_by, description)
+    return tables.read_table(spark, root, name)
