@@ -58,3 +58,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(*modules) -> None:
+    """Pickle these modules' functions by value, so Python workers need not import the package."""
+    from pyspark import cloudpickle
+    for m in modules:
+        try:
+            cloudpickle.register_pickle_by_value(m)
+        except ValueError:
+            pass
