@@ -198,3 +198,65 @@ def diagnostics(model: UnivariateModel, drift: DataFrame) -> DataFrame:
                                   F.lit(None).cast("double").alias("aic"), F.lit(None).cast("boolean").alias("has_drift"),
                                   "n_series", "mean_aic", "drift_share")
     return series_rows.unionByName(overall_rows)
+
+
+REGRESSORS = ("promo_flag", "price", "weather_temp_f", "is_holiday", "is_weekend")
+
+REG_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType()), T.StructField("store_id", T.StringType()),
+    T.StructField("sku_id", T.StringType()), T.StructField("sale_date", T.DateType()),
+    T.StructField("forecast", T.DoubleType()), T.StructField("standard_error", T.DoubleType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def _regression_group(regressors: tuple, max_order: int):
+    import numpy as np
+    ship_by_value(arima)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("sale_date")
+        x = np.column_stack([np.ones(len(pdf))] + [pdf[c].astype(float).fillna(0.0).to_numpy()
+                                                    for c in regressors])
+        hist = pdf["units_sold"].notna().to_numpy()
+        fut = ~hist
+        if not fut.any():
+            return pd.DataFrame(columns=[f.name for f in REG_SCHEMA.fields])
+        y = pdf.loc[hist, "units_sold"].astype(float).to_numpy()
+        if hist.sum() > x.shape[1] + 2:
+            beta, *_ = np.linalg.lstsq(x[hist], y, rcond=None)
+        else:
+            beta = np.r_[y.mean() if len(y) else 0.0, np.zeros(x.shape[1] - 1)]
+        resid = y - x[hist] @ beta
+        m = arima.fit_arima(resid, max_order, 1) if len(resid) else \
+            {"d": 0, "ar": [], "ma": [], "intercept": 0.0, "tail": [0.0], "tail_resid": [], "sigma2": 1.0,
+             "status": "no_history"}
+        last = pdf.loc[hist, "sale_date"].max() if hist.any() else pdf["sale_date"].min()
+        steps = np.array([(d - last).days for d in pdf.loc[fut, "sale_date"]])
+        steps = np.maximum(steps, 1)
+        path, se = arima.forecast_arima(m, int(steps.max()))
+        value = x[fut] @ beta + path[steps - 1]
+        out = pdf.loc[fut, ["series_id", "store_id", "sku_id", "sale_date"]].copy()
+        out["forecast"] = value
+        out["standard_error"] = se[steps - 1]
+        out["status"] = m["status"]
+        return out
+    return fit
+
+
+def fit_forecast_with_regressors(history: DataFrame, future: DataFrame, regressors: tuple = REGRESSORS,
+                                 max_order: int = 3, num_partitions: int | None = None) -> DataFrame:
+    """Per series: least-squares effects of known-future covariates plus an ARIMA on the residual.
+
+    History rows carry the target; future rows carry the realised covariates
+    and a NULL target.  Both meet in one group per series (bounded by days).
+    """
+    spark = history.sparkSession
+    cols = ["series_id", "store_id", "sku_id", "sale_date", "units_sold", *regressors]
+    rows = history.select(*cols).unionByName(future.select(*cols))
+    for c in regressors:
+        rows = rows.withColumn(c, F.col(c).cast("double"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              spark.sparkContext.defaultParallelism)
+    return (rows.repartition(n, "series_id").groupBy("series_id")
+                .applyInPandas(_regression_group(regressors, max_order), REG_SCHEMA))

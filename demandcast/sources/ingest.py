@@ -105,14 +105,32 @@ def ingest_incremental(spark: SparkSession, raw_path: str, root: str,
     prev = tables.latest_commit(spark, root, clean_table)
     hwm = prev.high_water_mark if prev else None
     new_raw = raw if hwm is None else raw.where(F.col("ingested_at") > F.lit(hwm))
-    batch_hwm = new_raw.agg(F.max("ingested_at")).first()[0]
-    if batch_hwm is None:
-        return {"version": prev.version if prev else None, "high_water_mark": hwm}
+    return merge_batch(spark, new_raw, root, clean_table)
+
+
+def merge_batch(spark: SparkSession, new_raw: DataFrame, root: str, clean_table: str = CLEAN_TABLE,
+                batch_tag: str | None = None) -> dict:
+    """Upserts raw rows into the clean table by key, keeping the preferred row per key.
+
+    `batch_tag` names the input batch; when the latest commit already carries
+    it (a replay after a stop between commit and acknowledgement) nothing is
+    written, so each batch lands exactly once.
+    """
+    prev = tables.latest_commit(spark, root, clean_table)
+    if batch_tag is not None and prev is not None and prev.description and \
+            prev.description.split("|")[-1] == batch_tag:
+        return {"version": prev.version, "high_water_mark": prev.high_water_mark, "touched_years": []}
+    stats = new_raw.agg(F.max("ingested_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"]:
+        return {"version": prev.version if prev else None,
+                "high_water_mark": prev.high_water_mark if prev else None, "touched_years": []}
+    batch_hwm = stats["m"]
+    if prev is not None and prev.high_water_mark is not None and batch_hwm is not None:
+        batch_hwm = max(batch_hwm, prev.high_water_mark)
 
     accepted, rejected = split_rejected(new_raw)
-    touched_years = [r[0] for r in accepted.select(F.year("sale_date").alias("y")).distinct().collect()]
+    touched_years = sorted(r[0] for r in accepted.select(F.year("sale_date").alias("y")).distinct().collect())
     version = tables.new_version()
-
     if prev is None:
         merged = latest_per_key(accepted).withColumn("sale_year", F.year("sale_date"))
         kept_paths = []
@@ -123,17 +141,20 @@ def ingest_incremental(spark: SparkSession, raw_path: str, root: str,
             .withColumn("sale_year", F.year("sale_date"))
         kept_paths = [p for p in prev.paths
                       if not any(p.endswith(f"sale_year={y}") for y in touched_years)]
-    data_root = tables.write_data(merged, root, clean_table, version,
-                                  partition_by=["sale_year"], sort_by=["store_id", "sku_id", "sale_date"])
-    new_paths = [f"{data_root}/sale_year={y}" for y in sorted(touched_years)]
+    new_paths = []
+    if touched_years:
+        data_root = tables.write_data(merged, root, clean_table, version, partition_by=["sale_year"],
+                                      sort_by=["store_id", "sku_id", "sale_date"])
+        new_paths = [f"{data_root}/sale_year={y}" for y in touched_years]
     # Rejected rows go next to the version they belong to and become visible with
     # the same commit record, so a stop between the two writes cannot duplicate them.
     has_rejects = rejected.limit(1).count() > 0
     if has_rejects:
         rejected.write.mode("errorifexists").parquet(_quarantine_path(root, clean_table, version))
+    mark = QUARANTINE_MARK if has_rejects else ""
     tables.commit(spark, root, clean_table, version, kept_paths + new_paths, batch_hwm,
-                  description=QUARANTINE_MARK if has_rejects else "")
-    return {"version": version, "high_water_mark": batch_hwm}
+                  description=f"{mark}|{batch_tag or ''}")
+    return {"version": version, "high_water_mark": batch_hwm, "touched_years": touched_years}
 
 
 QUARANTINE_MARK = "with_quarantine"
@@ -150,7 +171,7 @@ def read_clean(spark: SparkSession, root: str, clean_table: str = CLEAN_TABLE) -
 def read_quarantine(spark: SparkSession, root: str, clean_table: str = CLEAN_TABLE) -> DataFrame | None:
     """Every quarantined row of every committed load, with its reason."""
     commits = spark.read.schema(tables.COMMIT_READ_SCHEMA).json(f"{root.rstrip('/')}/{clean_table}/_commits")
-    versions = [r[0] for r in commits.where(F.col("description") == QUARANTINE_MARK)
+    versions = [r[0] for r in commits.where(F.col("description").startswith(QUARANTINE_MARK))
                 .select("version").collect()]
     if not versions:
         return None
