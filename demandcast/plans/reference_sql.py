@@ -18,11 +18,16 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def with_shared(body: str) -> str:
+    """Wraps a statement that refers to `raw_clean` and `fact` with their definitions."""
+    shared = "\n".join(line for line in _read(SHARED).splitlines() if not line.startswith("--"))
+    return f"WITH {shared}\nSELECT * FROM (\n{body}\n) AS result"
+
+
 def reference_sql(name: str) -> str:
     body = _read(name)
     if body.lstrip().startswith(f"-- uses: {SHARED}"):
-        shared = "\n".join(l for l in _read(SHARED).splitlines() if not l.startswith("--"))
-        return f"WITH {shared}\nSELECT * FROM (\n{body}\n) AS result"
+        return with_shared(body)
     return body
 
 
