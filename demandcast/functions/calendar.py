@@ -60,9 +60,3 @@ def date_range_filter(date_col: str, start, end) -> Column:
     if end is not None:
         cond = cond & (c <= F.lit(end).cast("date"))
     return cond
-
-
-def holdout_days(spark, start: str, end: str) -> DataFrame:
-    """One row per day of an inclusive date range (a small generated table)."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("sale_date"))

@@ -264,3 +264,22 @@ def skill_vs_benchmark(aligned: DataFrame, benchmark: DataFrame, by: str = "cate
     wn = F.try_divide(100.0 * F.col("_eb"), F.col("_a").cast("double"))
     return g.select(by, "n", F.round(wm, 2).alias("wape_model"), F.round(wn, 2).alias("wape_naive"),
                     F.when(wn != 0, 1 - wm / wn).alias("skill"))
+
+
+def method_leaderboard(aligned: DataFrame, benchmarks: dict, model_label: str = "stored_forecast",
+                       by: str = "category") -> DataFrame:
+    """WAPE per method and group plus OVERALL, on the rows where all methods have a value."""
+    keys = ["store_id", "sku_id", "sale_date"]
+    rows = aligned.select(*keys, by, "actual", F.col("predicted").alias(model_label))
+    for name, fc in benchmarks.items():
+        rows = rows.join(fc.where(F.col("forecast").isNotNull()).select(*keys, F.col("forecast").alias(name)), keys)
+    methods = [model_label] + list(benchmarks)
+    stack = ", ".join(f"'{m}', `{m}`" for m in methods)
+    long = rows.selectExpr(by, "actual", f"stack({len(methods)}, {stack}) AS (method, predicted)") \
+        .withColumn("abs_error", F.abs(F.col("predicted") - F.col("actual")))
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("actual").alias("total_actual"), F.sum("abs_error").alias("_e")]
+    per = long.groupBy("method", by).agg(*aggs)
+    overall = long.groupBy("method").agg(*aggs).withColumn(by, F.lit("OVERALL"))
+    return per.unionByName(overall).select(
+        "method", by, "n", F.col("total_actual").cast("long").alias("total_actual"),
+        pct_ratio(F.col("_e"), F.col("total_actual")).alias("weighted_mape_pct"))

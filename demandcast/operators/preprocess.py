@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import checked_broadcast
 from ..functions.ordering import array_median
 
 SERIES = ["store_id", "sku_id"]
@@ -143,8 +144,8 @@ def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
     """Per series and holiday name: mean units on the holiday against same-weekday days nearby.
 
     Comparison days lie exactly 7, 14, 21 or 28 days before or after a date of
-    that holiday and are not themselves a date of the region's calendar.  The
-    calendar is small and fixed, so both derived date tables are broadcast.
+    that holiday and are not themselves a date of the region's calendar.  Both
+    derived date tables are calendar-sized and broadcast after a size check.
     """
     cal = calendar.where(F.col("holiday_region") == region).select("holiday_name", "holiday_date").distinct()
     all_dates = cal.select(F.col("holiday_date").alias("_d")).distinct()
@@ -153,10 +154,10 @@ def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
                .select("holiday_name", F.date_add("holiday_date", F.col("_o")).alias("sale_date"))
                .join(all_dates, F.col("sale_date") == F.col("_d"), "left_anti").distinct())
     rows = fact.where(F.col("units_sold").isNotNull()).select(*SERIES, "sale_date", "units_sold")
-    hol = (rows.join(F.broadcast(cal.withColumnRenamed("holiday_date", "sale_date")), "sale_date")
+    hol = (rows.join(checked_broadcast(cal.withColumnRenamed("holiday_date", "sale_date")), "sale_date")
                .groupBy(*SERIES, "holiday_name")
                .agg(F.count(F.lit(1)).alias("n_holiday_days"), F.avg("units_sold").alias("holiday_mean")))
-    base = (rows.join(F.broadcast(comp), "sale_date")
+    base = (rows.join(checked_broadcast(comp), "sale_date")
                 .groupBy(*SERIES, "holiday_name").agg(F.avg("units_sold").alias("baseline_mean")))
     out = hol.join(base, SERIES + ["holiday_name"], "left")
     return out.select(*SERIES, "holiday_name", "n_holiday_days", "holiday_mean", "baseline_mean",

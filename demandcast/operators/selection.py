@@ -84,7 +84,11 @@ def covariate_rows(fact: DataFrame, target_null: bool = False) -> DataFrame:
 
 def covariate_training_set(fact: DataFrame, top_stores: DataFrame, top_skus: DataFrame,
                            start: str = "2020-01-01", end: str = "2024-12-31") -> DataFrame:
-    """Top stores x top SKUs over the training range, 18 columns."""
+    """Top stores x top SKUs over the training range, 18 columns.
+
+    Both key lists come from a top-n limit, so their size is bounded by n and they
+    are broadcast.
+    """
     rows = (fact.where(date_range_filter("sale_date", start, end))
                 .join(F.broadcast(top_stores.select("store_id")), "store_id", "left_semi")
                 .join(F.broadcast(top_skus.select("sku_id")), "sku_id", "left_semi"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.calendar import MICROS_PER_DAY
+from ..functions.joins import checked_broadcast
 from ..session import checkpoint_root, ship_by_value
 from . import arima, preprocess
 
@@ -106,7 +107,8 @@ def fit_univariate(train: DataFrame, calendar: DataFrame, holiday_region: str =
     grid = preprocess.regularize(train).select(*SERIES, "sale_date", "units_sold").checkpoint()
     cal = region_calendar(calendar, holiday_region)
     effects = holiday_effect_table(grid, calendar, holiday_region).checkpoint()
-    y = (grid.join(F.broadcast(cal), "sale_date", "left")
+    cal = checked_broadcast(cal)
+    y = (grid.join(cal, "sale_date", "left")
              .join(effects, SERIES + ["holiday_name"], "left")
              .select(*SERIES, "sale_date",
                      (F.col("units_sold") - F.coalesce(F.col("effect"), F.lit(0.0))).alias("units_sold")))
@@ -166,7 +168,7 @@ def forecast(model: UnivariateModel, horizon: int = 28, confidence_level: float
                   .withColumn("dow", F.dayofweek("sale_date")).withColumn("doy", F.dayofyear("sale_date"))
                   .join(model.weekly, SERIES + ["dow"], "left")
                   .join(model.yearly, SERIES + ["doy"], "left")
-                  .join(F.broadcast(model.calendar), "sale_date", "left")
+                  .join(checked_broadcast(model.calendar), "sale_date", "left")
                   .join(model.holiday_effects, SERIES + ["holiday_name"], "left"))
     value = (F.col("base") + F.coalesce(F.col("weekly"), F.lit(0.0)) + F.coalesce(F.col("yearly"), F.lit(0.0))
              + F.coalesce(F.col("effect"), F.lit(0.0)))

@@ -116,3 +116,17 @@ def prediction_status(spark: SparkSession, data_dir: str) -> DataFrame:
     from .selection_jobs import prediction_request_frame
     s = Stages(spark, data_dir)
     return reports.prediction_status(prediction_request_frame(s), s.quantile_forecast)
+
+
+def benchmark_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast value added: WAPE of the stored per-series forecast and of four benchmarks
+    (mean, weekly seasonal naive, 28-day moving average, exponential smoothing) per category,
+    on the holdout rows that every method covers."""
+    from ..operators import preprocess
+    from .selection_jobs import univariate_training_frame
+    s = Stages(spark, data_dir)
+    train = univariate_training_frame(s)
+    bench = {"mean": baselines.mean_forecast(train), "seasonal_naive": baselines.seasonal_naive_forecast(train),
+             "moving_average": baselines.moving_average_forecast(train),
+             "ses": baselines.ses_forecast(preprocess.fill_zero(train))}
+    return evaluate.method_leaderboard(evaluate.interval_forecast_aligned(s.interval_forecast, s.fact), bench)

@@ -120,7 +120,13 @@ def merge_batch(spark: SparkSession, new_raw: DataFrame, root: str, clean_table:
     if batch_tag is not None and prev is not None and prev.description and \
             prev.description.split("|")[-1] == batch_tag:
         return {"version": prev.version, "high_water_mark": prev.high_water_mark, "touched_years": []}
-    stats = new_raw.agg(F.max("ingested_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    # One pass over the new rows gives the high-water mark, the touched sale years
+    # (a handful of values) and whether anything is rejected.
+    tagged = normalize_keys(new_raw).withColumn("reason", reject_reason())
+    stats = tagged.agg(
+        F.max("ingested_at").alias("m"), F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(F.col("reason").isNull(), F.year("sale_date"))).alias("years"),
+        F.count_if(F.col("reason").isNotNull()).alias("n_rejected")).first()
     if not stats["n"]:
         return {"version": prev.version if prev else None,
                 "high_water_mark": prev.high_water_mark if prev else None, "touched_years": []}
@@ -128,8 +134,9 @@ def merge_batch(spark: SparkSession, new_raw: DataFrame, root: str, clean_table:
     if prev is not None and prev.high_water_mark is not None and batch_hwm is not None:
         batch_hwm = max(batch_hwm, prev.high_water_mark)
 
-    accepted, rejected = split_rejected(new_raw)
-    touched_years = sorted(r[0] for r in accepted.select(F.year("sale_date").alias("y")).distinct().collect())
+    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
+    rejected = tagged.where(F.col("reason").isNotNull())
+    touched_years = sorted(stats["years"])
     version = tables.new_version()
     if prev is None:
         merged = latest_per_key(accepted).withColumn("sale_year", F.year("sale_date"))
@@ -148,7 +155,7 @@ def merge_batch(spark: SparkSession, new_raw: DataFrame, root: str, clean_table:
         new_paths = [f"{data_root}/sale_year={y}" for y in touched_years]
     # Rejected rows go next to the version they belong to and become visible with
     # the same commit record, so a stop between the two writes cannot duplicate them.
-    has_rejects = rejected.limit(1).count() > 0
+    has_rejects = stats["n_rejected"] > 0
     if has_rejects:
         rejected.write.mode("errorifexists").parquet(_quarantine_path(root, clean_table, version))
     mark = QUARANTINE_MARK if has_rejects else ""
