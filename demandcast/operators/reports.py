@@ -101,16 +101,19 @@ def series_detail(fact: DataFrame, interval_fc: DataFrame, quantile_fc: DataFram
                           "promo_flag", "is_holiday"))
 
 
+def panel_stats(df: DataFrame, name: str, date_col=None, store: str = "store_id", sku: str = "sku_id"
+                ) -> DataFrame:
+    """Rows, series, stores, SKUs and date range of any panel, as one row named `name`."""
+    d = F.col("sale_date") if date_col is None else date_col
+    return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
+                  F.count_distinct(store, sku).alias("n_series"), F.count_distinct(store).alias("n_stores"),
+                  F.count_distinct(sku).alias("n_skus"), F.min(d).alias("min_date"), F.max(d).alias("max_date"))
+
+
 def panel_summary(fact: DataFrame, interval_fc: DataFrame, quantile_fc: DataFrame) -> DataFrame:
-    def summary(df, name, date_col):
-        return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
-                      F.count_distinct("store_id", "sku_id").alias("n_series"),
-                      F.count_distinct("store_id").alias("n_stores"),
-                      F.count_distinct("sku_id").alias("n_skus"),
-                      F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date"))
-    f = summary(fact, "fact", F.col("sale_date"))
-    i = summary(interval_fc, "interval_forecast", utc_date(F.col("forecast_timestamp")))
-    q = summary(quantile_fc, "quantile_forecast", F.try_to_date(F.col("sale_date"), "yyyy-MM-dd"))
+    f = panel_stats(fact, "fact")
+    i = panel_stats(interval_fc, "interval_forecast", utc_date(F.col("forecast_timestamp")))
+    q = panel_stats(quantile_fc, "quantile_forecast", F.try_to_date(F.col("sale_date"), "yyyy-MM-dd"))
     return f.unionByName(i).unionByName(q)
 
 

@@ -158,3 +158,26 @@ def read_table_range(spark: SparkSession, root: str, name: str, date_col: str =
         if "sale_year" in df.columns:
             cond = cond & (F.col("sale_year") <= F.year(e))
     return df.where(cond)
+
+
+def create_like(df: DataFrame, root: str, name: str, partition_by: list | None = None,
+                description: str | None = None) -> str:
+    """Creates an empty table with the schema (and partitioning) of `df`; rows are added later."""
+    return write_table(df.limit(0), root, name, partition_by, None, description)
+
+
+# --- scoring runs ------------------------------------------------------------------------
+
+PREDICTIONS_TABLE = "global_predictions"
+
+
+def write_predictions(df: DataFrame, root: str, run_id: str, name: str = PREDICTIONS_TABLE) -> str:
+    """Stores one scoring run next to the earlier ones (each run is its own committed folder)."""
+    return append_version(df.withColumn("run_id", F.lit(run_id)), root, name, description=f"scoring run {run_id}")
+
+
+def read_predictions(spark: SparkSession, root: str, run_id: str | None = None,
+                     name: str = PREDICTIONS_TABLE) -> DataFrame:
+    """Rows of one scoring run, or of every run when run_id is None."""
+    df = read_table(spark, root, name)
+    return df if run_id is None else df.where(F.col("run_id") == run_id)

@@ -84,3 +84,20 @@ def test_stream_restart_gives_the_batch_result(spark, tmp_path):
     got = sorted(map(tuple, ingest.read_clean(spark, root).collect()))
     want = sorted(map(tuple, ingest.clean_sales(raw(spark, ROWS)).collect()))
     assert got == want
+
+
+def test_scoring_runs_are_kept_side_by_side(spark, tmp_path):
+    root = str(tmp_path / "runs")
+    rows = spark.createDataFrame([("a", 1.0)], "series_id string, v double")
+    tables.write_predictions(rows, root, "20250101T000000")
+    tables.write_predictions(rows.withColumn("v", F.lit(2.0)), root, "20250102T000000")
+    assert tables.read_predictions(spark, root).count() == 2
+    assert tables.read_predictions(spark, root, "20250102T000000").first().v == 2.0
+
+
+def test_create_like_gives_an_empty_table_with_the_schema(spark, tmp_path):
+    root = str(tmp_path / "like")
+    src = spark.createDataFrame([(D(2025, 1, 1), "S", 1.0)], "d date, s string, v double")
+    tables.create_like(src, root, "empty")
+    out = tables.read_table(spark, root, "empty")
+    assert out.count() == 0 and [f.name for f in out.schema.fields] == ["d", "s", "v"]
