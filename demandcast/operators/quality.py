@@ -44,7 +44,8 @@ def raw_quality(raw: DataFrame, store_dim: DataFrame, sku_dim: DataFrame) -> Dat
     dup = (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
               .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("_all"),
                    F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("exact_duplicate")))
-    norm = raw.withColumn("store_id", ns).withColumn("sku_id", nk)
+    norm = raw.withColumn("store_id", ns).withColumn("sku_id", nk) \
+        .repartition("store_id", "sku_id", "sale_date")
     versions = (norm.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
                     .groupBy("store_id", "sku_id", "sale_date")
                     .agg(F.count(F.lit(1)).alias("n_distinct"), F.sum("c").alias("n")))
@@ -84,9 +85,12 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
 def restated_keys(raw: DataFrame) -> DataFrame:
     """Keys with more than one distinct (normalised) row: first and final figures."""
+    # Hash-partitioning on the key once serves both the exact-duplicate removal (equal rows
+    # share a key) and the per-key aggregate, so the raw rows are shuffled a single time.
     norm = (raw.withColumn("store_id", normalize_key(F.col("store_id")))
                .withColumn("sku_id", normalize_key(F.col("sku_id")))
-               .select(*RAW_COLUMNS).distinct())
+               .select(*RAW_COLUMNS)
+               .repartition("store_id", "sku_id", "sale_date").distinct())
     earliest = F.min(F.struct(F.col("ingested_at"), F.col("units_sold").isNull(), F.col("units_sold")))
     final = F.max(F.when(F.col("units_sold").isNotNull(), _preference()))
     g = norm.groupBy("store_id", "sku_id", "sale_date").agg(
