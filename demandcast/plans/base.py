@@ -12,11 +12,17 @@ from ..sources.readers import read_input
 
 
 class Stages:
-    """Lazily built inputs and shared stages of one data folder."""
+    """Lazily built inputs and shared stages of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With `published_root`, the curated fact is read from the table that
+    curate_fact_sales_daily published there (partition-pruned by date) instead of
+    being rebuilt from the raw feed, which is how scheduled jobs share one curation.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, published_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.published_root = published_root
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
@@ -53,6 +59,11 @@ class Stages:
     @cached_property
     def fact(self) -> DataFrame:
         """F: the curated 32-column daily fact."""
+        if self.published_root is not None:
+            from ..operators.curate import FACT_COLUMNS
+            from ..sources import tables
+            if tables.latest_commit(self.spark, self.published_root, "fact_sales_daily") is not None:
+                return tables.read_table(self.spark, self.published_root, "fact_sales_daily").select(*FACT_COLUMNS)
         return curate(self.clean, self.store_dim, self.sku_dim)
 
 

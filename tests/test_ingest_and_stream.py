@@ -101,3 +101,23 @@ def test_create_like_gives_an_empty_table_with_the_schema(spark, tmp_path):
     tables.create_like(src, root, "empty")
     out = tables.read_table(spark, root, "empty")
     assert out.count() == 0 and [f.name for f in out.schema.fields] == ["d", "s", "v"]
+
+
+def test_published_fact_is_reused_and_pruned(spark, sf0001, tmp_path):
+    from demandcast.operators import evaluate
+    from demandcast.plans.base import Stages
+    from demandcast.sources import tables as tb
+    fresh = Stages(spark, sf0001)
+    root = str(tmp_path / "pub")
+    tb.write_table(fresh.fact, root, "fact_sales_daily", ["sale_year", "sale_month"], ["store_id", "sku_id"])
+    reused = Stages(spark, sf0001, published_root=root)
+    a = evaluate.evaluate_forecast(fresh.interval_forecast, fresh.fact).collect()
+    b = evaluate.evaluate_forecast(reused.interval_forecast, reused.fact).collect()
+    assert a == b
+    ranged = tb.read_table_range(spark, root, "fact_sales_daily", start="2025-01-01", end="2025-01-28")
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        ranged.explain("formatted")
+    assert "PartitionFilters" in buf.getvalue() and "sale_year" in buf.getvalue()

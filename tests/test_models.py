@@ -129,3 +129,31 @@ def test_history_features_do_not_look_ahead(spark):
 def test_role_conflict_is_rejected():
     with pytest.raises(ValueError):
         SeriesSpec(static_categorical=("region", "series_id"))
+
+
+def test_covariate_model_beats_per_series_model_on_promotion_days(spark):
+    """On a planted panel whose promotions double demand, the model that sees the promotion
+    flag must be more accurate on promotion days than the per-series model that does not."""
+    from demandcast.operators import evaluate
+    panel = covariate_panel(spark).checkpoint()
+    cutoff = D(2024, 12, 31)
+    train = panel.where(F.col("sale_date") <= cutoff)
+    holdout = panel.where(F.col("sale_date") > cutoff)
+    cal = spark.createDataFrame([], "holiday_region string, holiday_date date, holiday_name string")
+    uni = univariate.forecast(univariate.fit_univariate(
+        train.select("store_id", "sku_id", "sale_date", F.col("units_sold").cast("long").alias("units_sold")), cal))
+    uni = evaluate.normalize_interval_forecast(uni, None, None)
+    model, _ = global_model.select_and_fit(train, "2024-12-31", candidates=global_model.CANDIDATES[:1])
+    request = train.where(F.col("sale_date") >= D(2024, 7, 5)).unionByName(
+        holdout.withColumn("units_sold", F.lit(None).cast("double")))
+    glob = global_model.score_request(model, request).select("store_id", "sku_id", "sale_date",
+                                                             F.col("point").alias("predicted"))
+    actual = holdout.where((F.col("promo_flag") == 1) & (F.col("units_sold") > 0)).select(
+        "store_id", "sku_id", "sale_date", F.col("units_sold").alias("actual"), "category", "region")
+    assert actual.count() > 0
+
+    def wape(fc):
+        r = evaluate.align(fc, actual).agg((F.sum("abs_error") / F.sum("actual")).alias("w")).first()
+        return r.w
+
+    assert wape(glob) < wape(uni)
