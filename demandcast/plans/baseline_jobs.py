@@ -12,18 +12,22 @@ from .selection_jobs import univariate_training_frame
 
 
 def mean_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive benchmark: each series' mean daily units on every holdout day."""
     return baselines.mean_forecast(univariate_training_frame(Stages(spark, data_dir)))
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly seasonal naive benchmark: the latest training value on the same weekday."""
     return baselines.seasonal_naive_forecast(univariate_training_frame(Stages(spark, data_dir)))
 
 
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent-level benchmark: mean of the last 28 training days, held flat."""
     return baselines.moving_average_forecast(univariate_training_frame(Stages(spark, data_dir)))
 
 
 def ses_baseline_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
+    """Simple exponential smoothing on the zero-filled grid, held flat over the holdout."""
     grid = preprocess.fill_zero(univariate_training_frame(Stages(spark, data_dir)))
     return baselines.ses_forecast(grid, alpha)
 

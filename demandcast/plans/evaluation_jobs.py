@@ -36,20 +36,24 @@ def compare_models_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def model_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' WAPE side by side per category and OVERALL, with point and relative gains."""
     return reports.model_lift(_pair(Stages(spark, data_dir)))
 
 
 def wape_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' WAPE on holiday, promotion and weekend days and their complements."""
     pair = _pair(Stages(spark, data_dir), extra=["is_holiday", "promo_flag", "is_weekend"])
     return reports.wape_by_day_type(pair)
 
 
 def most_improved_series(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k series where the global model's WAPE improves most on the per-series model."""
     return reports.most_improved(_pair(Stages(spark, data_dir)), k)
 
 
 def worst_series(spark: SparkSession, data_dir: str, model_name: str = "ARIMA", k: int = 5,
                  min_volume: int = 50) -> DataFrame:
+    """The k highest-WAPE series of one model among series above a volume floor."""
     return reports.worst_series(_pair(Stages(spark, data_dir)), model_name, k, min_volume)
 
 
@@ -68,6 +72,7 @@ def series_detail(spark: SparkSession, data_dir: str, store_id: str | None = Non
 
 
 def wape_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WAPE of the stored per-series forecast by normalised store region."""
     s = Stages(spark, data_dir)
     aligned = evaluate.interval_forecast_aligned(s.interval_forecast, s.fact) \
         .withColumn("region", normalize_label(F.col("region")))
@@ -75,31 +80,37 @@ def wape_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WAPE, MAPE, sMAPE, RMSE and bias of the stored per-series forecast by category."""
     s = Stages(spark, data_dir)
     return evaluate.accuracy_metrics(evaluate.interval_forecast_aligned(s.interval_forecast, s.fact))
 
 
 def rmsse_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout MSE per series scaled by its own mean squared one-day change in history."""
     s = Stages(spark, data_dir)
     return evaluate.rmsse(s.interval_forecast, s.fact)
 
 
 def zero_demand_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored per-series forecast behaves on zero-sales holdout days, which WAPE ignores."""
     s = Stages(spark, data_dir)
     return evaluate.zero_demand(s.interval_forecast, s.fact)
 
 
 def interval_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of holdout actuals inside the stored 95% intervals, and their mean width, by category."""
     s = Stages(spark, data_dir)
     return evaluate.interval_coverage(s.interval_forecast, s.fact)
 
 
 def rolling_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day WAPE of the stored per-series forecast per holdout day and category."""
     s = Stages(spark, data_dir)
     return evaluate.rolling_wape(evaluate.interval_forecast_aligned(s.interval_forecast, s.fact))
 
 
 def forecast_vs_naive_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill of the stored per-series forecast over the weekly seasonal naive benchmark."""
     s = Stages(spark, data_dir)
     top = selection.top_by_rank(s.fact, "sku_id", 2024, 200)
     naive = baselines.seasonal_naive_forecast(selection.univariate_training_set(s.fact, top))
@@ -108,11 +119,13 @@ def forecast_vs_naive_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pinball_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pinball loss and hit rate per quantile level and category for the newest global run."""
     s = Stages(spark, data_dir)
     return reports.pinball_report(s.quantile_forecast, s.fact)
 
 
 def prediction_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested versus returned predictions of the newest run per series: scored, partial or failed."""
     from .selection_jobs import prediction_request_frame
     s = Stages(spark, data_dir)
     return reports.prediction_status(prediction_request_frame(s), s.quantile_forecast)

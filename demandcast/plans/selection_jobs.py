@@ -35,51 +35,61 @@ def curate_fact_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_top_skus(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    """SKUs ranked by 2024 revenue, rank <= n kept with ties, published as the top-SKU table."""
     top = selection.top_by_rank(Stages(spark, data_dir).fact, "sku_id", 2024, n)
     return publish(top, "top_skus")
 
 
 def top_skus_per_category(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """SKUs ranked by 2024 revenue within each category, top n kept with ties."""
     return selection.top_by_rank_within(Stages(spark, data_dir).fact, "category", "sku_id", 2024, n) \
         .select("category", "sku_id", "rev_2024", "category_rank")
 
 
 def top_stores_by_revenue(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    """The n stores with the most 2024 revenue, ties broken by store id."""
     return selection.top_by_limit(Stages(spark, data_dir).fact, "store_id", 2024, n) \
         .select("store_id", "rev_2024", "rank_pos")
 
 
 def univariate_training_frame(s: Stages, n: int = 200) -> DataFrame:
+    """Daily units of the top-n SKUs in every store for 2020-2024 (not written)."""
     return selection.univariate_training_set(s.fact, selection.top_by_rank(s.fact, "sku_id", 2024, n))
 
 
 def build_univariate_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the per-series training table, partitioned by sale year and sorted by series."""
     train = univariate_training_frame(Stages(spark, data_dir)).withColumn("sale_year", F.year("sale_date"))
     out = publish(train, "univariate_training_data", ["sale_year"], ["store_id", "sku_id", "sale_date"])
     return out.select("sale_date", "store_id", "sku_id", "units_sold")
 
 
 def covariate_training_frame(s: Stages) -> DataFrame:
+    """Top 30 stores x top 100 SKUs over 2020-2024 in the 18-column covariate layout (not written)."""
     top_stores = selection.top_by_limit(s.fact, "store_id", 2024, 30)
     top_skus = selection.top_by_limit(s.fact, "sku_id", 2024, 100)
     return selection.covariate_training_set(s.fact, top_stores, top_skus)
 
 
 def build_covariate_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the covariate training table, partitioned by sale year and sorted by series."""
     t = covariate_training_frame(Stages(spark, data_dir)).withColumn("sale_year", F.year("sale_date"))
     out = publish(t, "covariate_training_data", ["sale_year"], ["store_id", "sku_id", "sale_date"])
     return out.select(*selection.COVARIATE_COLUMNS)
 
 
 def prediction_request_frame(s: Stages) -> DataFrame:
+    """180 calendar days of context plus the 28 future days with known covariates and a NULL target."""
     return selection.prediction_request(covariate_training_frame(s), s.fact)
 
 
 def build_prediction_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the prediction request, partitioned by sale year and sorted by series_id."""
     r = prediction_request_frame(Stages(spark, data_dir)).withColumn("sale_year", F.year("sale_date"))
     out = publish(r, "prediction_request", ["sale_year"], ["series_id", "sale_date"])
     return out.select(*selection.COVARIATE_COLUMNS)
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each covariate training row, count, mean and sd of the series' units over the 180 days before."""
     return history_ops(covariate_training_frame(Stages(spark, data_dir)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -28,10 +29,13 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    """Plain Python values for comparison: NULL-likes to None, decimals to float, naive datetimes."""
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, Decimal):
+        return float(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             v = v.item()
@@ -39,18 +43,10 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+    if getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
-    if hasattr(v, "date") and type(v).__name__ in ("datetime", "Timestamp") and v.hour == v.minute == v.second == 0:
-        pass
-    try:
-        from decimal import Decimal
-        if isinstance(v, Decimal):
-            return float(v)
-    except ImportError:
-        pass
-    if type(v) is pd.NaT.__class__:
-        return None
+    if isinstance(v, Decimal):
+        return float(v)
     return v
 
 
@@ -82,9 +78,8 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-6, abs_tol: fl
             elif isinstance(u, float) or isinstance(v, float):
                 assert math.isclose(float(u), float(v), rel_tol=rel, abs_tol=abs_tol), \
                     f"row {i} col {c}: {u!r} != {v!r}\n{x}\n{y}"
+            elif hasattr(u, "isoformat") and hasattr(v, "isoformat") and min(len(str(u)), len(str(v))) <= 10:
+                # A date on one side and a midnight datetime on the other compare by day.
+                assert str(u)[:10] == str(v)[:10], f"row {i} col {c}: {u!r} != {v!r}"
             else:
-                if hasattr(u, "isoformat") and hasattr(v, "isoformat"):
-                    assert str(u)[:10] == str(v)[:10] if len(str(u)) <= 10 or len(str(v)) <= 10 else u == v, \
-                        f"row {i} col {c}: {u!r} != {v!r}"
-                else:
-                    assert u == v, f"row {i} col {c}: {u!r} != {v!r}\n{x}\n{y}"
+                assert u == v, f"row {i} col {c}: {u!r} != {v!r}\n{x}\n{y}"

@@ -1,7 +1,6 @@
 """Ingest rules, incremental reruns and stream restarts."""
 
 import datetime as dt
-import tempfile
 
 from pyspark.sql import functions as F
 
