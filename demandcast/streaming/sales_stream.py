@@ -20,6 +20,7 @@ from ..sources.schemas import RAW_SALES
 from ..session import run_folder
 
 TOTALS_TABLE = "daily_category_totals"
+UPDATES_TABLE = "daily_category_total_updates"
 
 
 def raw_stream(spark: SparkSession, source_dir: str, file_glob: str = "store_sku_daily*.parquet",
@@ -59,6 +60,9 @@ def ingest_batch_writer(root: str, sku_dim: DataFrame | None = None):
             merged = old.join(touched, "sale_date", "left_anti").unionByName(fresh.select(*old.columns))
         # Totals are small (days x categories); the new version is written whole.
         tables.write_table(merged, root, TOTALS_TABLE, description=tag)
+        # The refreshed rows are also emitted as an update log, one folder per batch.
+        tables.append_version(fresh.withColumn("batch_id", F.lit(batch_id).cast("long")), root, UPDATES_TABLE,
+                              description=tag)
     return write
 
 

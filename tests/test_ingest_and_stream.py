@@ -120,3 +120,23 @@ def test_published_fact_is_reused_and_pruned(spark, sf0001, tmp_path):
     with contextlib.redirect_stdout(buf):
         ranged.explain("formatted")
     assert "PartitionFilters" in buf.getvalue() and "sale_year" in buf.getvalue()
+
+
+def test_stream_totals_emit_updates_for_restated_days(spark, tmp_path):
+    src = tmp_path / "incoming"
+    src.mkdir()
+    root = str(tmp_path / "totals")
+    from demandcast.sources.schemas import SKU_DIM
+    # A made-up one-row SKU dimension.
+    sku = spark.createDataFrame([("K1", "Tee", "Apparel", None, None, 9.99, 5.0, 7, 0.3, 0.0, "full_history")],
+                                SKU_DIM)
+    raw(spark, ROWS[:1]).coalesce(1).write.parquet(str(tmp_path / "a"))
+    raw(spark, ROWS[1:2]).coalesce(1).write.parquet(str(tmp_path / "b"))
+    for i, part in enumerate(["a", "b"]):
+        f = next((tmp_path / part).glob("*.parquet"))
+        (src / f"store_sku_daily_{i}.parquet").write_bytes(f.read_bytes())
+        sales_stream.run_ingest_stream(spark, str(src), root, sku_dim=sku)
+    totals = tables.read_table(spark, root, sales_stream.TOTALS_TABLE).collect()
+    assert [(r.units, r.n_rows) for r in totals] == [(7, 1)]  # the restated figure, counted once
+    updates = tables.read_table(spark, root, sales_stream.UPDATES_TABLE).orderBy("batch_id").collect()
+    assert [u.units for u in updates] == [5, 7]
