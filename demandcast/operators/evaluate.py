@@ -283,3 +283,22 @@ def method_leaderboard(aligned: DataFrame, benchmarks: dict, model_label: str =
     return per.unionByName(overall).select(
         "method", by, "n", F.col("total_actual").cast("long").alias("total_actual"),
         pct_ratio(F.col("_e"), F.col("total_actual")).alias("weighted_mape_pct"))
+
+
+def interval_coverage_by_step(interval_fc: DataFrame, fact: DataFrame, start: str = HOLDOUT_START,
+                              end: str = HOLDOUT_END) -> DataFrame:
+    """Coverage and width of the stored 95% intervals per forecast step (1 = each series' first
+    forecast day), on holdout days with a recorded actual (zeros included)."""
+    fc = interval_fc.select("store_id", "sku_id", utc_date(F.col("forecast_timestamp")).alias("sale_date"),
+                            F.col("prediction_interval_lower_bound").alias("lo"),
+                            F.col("prediction_interval_upper_bound").alias("hi"))
+    first = fc.groupBy(*SERIES).agg(F.min("sale_date").alias("_first"))
+    stepped = fc.join(first, SERIES).withColumn("step", (F.datediff("sale_date", "_first") + 1).cast("long"))
+    act = fact.where(date_range_filter("sale_date", start, end) & F.col("units_sold").isNotNull()) \
+        .select("store_id", "sku_id", "sale_date", F.col("units_sold").alias("actual"))
+    j = stepped.join(act, ["store_id", "sku_id", "sale_date"])
+    inside = (F.col("lo") <= F.col("actual")) & (F.col("actual") <= F.col("hi"))
+    g = j.groupBy("step").agg(F.count(F.lit(1)).alias("n"), F.count_if(inside).alias("n_inside"),
+                              F.avg(F.col("hi") - F.col("lo")).alias("mean_width"))
+    return g.select("step", "n", "n_inside", pct_ratio(F.col("n_inside"), F.col("n")).alias("coverage_pct"),
+                    "mean_width")

@@ -143,3 +143,10 @@ def benchmark_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
              "moving_average": baselines.moving_average_forecast(train),
              "ses": baselines.ses_forecast(preprocess.fill_zero(train))}
     return evaluate.method_leaderboard(evaluate.interval_forecast_aligned(s.interval_forecast, s.fact), bench)
+
+
+def interval_coverage_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of the stored 95% intervals per forecast step, to check that uncertainty grows
+    with the horizon the way the intervals say."""
+    s = Stages(spark, data_dir)
+    return evaluate.interval_coverage_by_step(s.interval_forecast, s.fact)
