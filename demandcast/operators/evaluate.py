@@ -302,3 +302,23 @@ def interval_coverage_by_step(interval_fc: DataFrame, fact: DataFrame, start: st
                               F.avg(F.col("hi") - F.col("lo")).alias("mean_width"))
     return g.select("step", "n", "n_inside", pct_ratio(F.col("n_inside"), F.col("n")).alias("coverage_pct"),
                     "mean_width")
+
+
+def quantile_band_coverage_by_step(quantile_fc: DataFrame, fact: DataFrame, lo: float = 0.1, hi: float = 0.9,
+                                   start: str = HOLDOUT_START, end: str = HOLDOUT_END) -> DataFrame:
+    """Share of holdout actuals inside the newest run's [lo, hi] quantile band per forecast step
+    (1 = the run's first day for that series), with the band's mean width."""
+    run = latest_run(quantile_fc).select(
+        "store_id", "sku_id", parse_day(F.col("sale_date")).alias("sale_date"),
+        quantile_at(lo).alias("lo"), quantile_at(hi).alias("hi")).where(
+        F.col("lo").isNotNull() & F.col("hi").isNotNull())
+    first = run.groupBy(*SERIES).agg(F.min("sale_date").alias("_first"))
+    stepped = run.join(first, SERIES).withColumn("step", (F.datediff("sale_date", "_first") + 1).cast("long"))
+    act = fact.where(date_range_filter("sale_date", start, end) & F.col("units_sold").isNotNull()) \
+        .select("store_id", "sku_id", "sale_date", F.col("units_sold").alias("actual"))
+    j = stepped.join(act, ["store_id", "sku_id", "sale_date"])
+    inside = (F.col("lo") <= F.col("actual")) & (F.col("actual") <= F.col("hi"))
+    g = j.groupBy("step").agg(F.count(F.lit(1)).alias("n"), F.count_if(inside).alias("n_inside"),
+                              F.avg(F.col("hi") - F.col("lo")).alias("mean_width"))
+    return g.select("step", "n", "n_inside", pct_ratio(F.col("n_inside"), F.col("n")).alias("coverage_pct"),
+                    "mean_width")

@@ -150,3 +150,9 @@ def interval_coverage_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     with the horizon the way the intervals say."""
     s = Stages(spark, data_dir)
     return evaluate.interval_coverage_by_step(s.interval_forecast, s.fact)
+
+
+def quantile_band_coverage_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of the newest global run's P10-P90 band per forecast step (nominal 80%)."""
+    s = Stages(spark, data_dir)
+    return evaluate.quantile_band_coverage_by_step(s.quantile_forecast, s.fact)
