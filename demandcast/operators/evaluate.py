@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import date_range_filter, utc_date
-from ..functions.metrics import pct_ratio
+from ..functions.metrics import add_overall, pct_ratio
 
 HOLDOUT_START = "2025-01-01"
 HOLDOUT_END = "2025-01-28"
@@ -88,13 +88,8 @@ def wape_report(aligned: DataFrame, by: str = "category", overall_label: str = "
         F.count(F.lit(1)).alias("n_predictions"),
         F.sum("actual").alias("total_actual"),
         F.sum("abs_error").alias("total_abs_error"))
-    overall = per.agg(
-        F.lit(overall_label).alias(by),
-        F.sum("n_series").alias("n_series"),
-        F.sum("n_predictions").alias("n_predictions"),
-        F.sum("total_actual").alias("total_actual"),
-        F.sum("total_abs_error").alias("total_abs_error"))
-    out = per.unionByName(overall).select(
+    both = add_overall(per, by, ["n_series", "n_predictions", "total_actual", "total_abs_error"], overall_label)
+    out = both.select(
         F.col(by), F.col("n_series").cast("long").alias("n_series"),
         F.col("n_predictions").cast("long").alias("n_predictions"),
         F.col("total_actual").cast("long").alias("total_actual"),
@@ -139,8 +134,8 @@ def compare_models(pair: DataFrame, by: str = "category") -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("abs_error").alias("total_abs_error"),
             F.sum("actual").alias("total_actual")]
     per = pair.groupBy("model_name", by).agg(*aggs)
-    overall = pair.groupBy("model_name").agg(*aggs).withColumn(by, F.lit("OVERALL"))
-    out = per.unionByName(overall).select(
+    both = add_overall(per, by, ["n", "total_abs_error", "total_actual"], "OVERALL", keys=["model_name"])
+    out = both.select(
         "model_name", by, F.col("n").cast("long").alias("n"), "total_abs_error",
         F.col("total_actual").cast("long").alias("total_actual"),
         pct_ratio(F.col("total_abs_error"), F.col("total_actual")).alias("weighted_mape_pct"))
@@ -164,24 +159,25 @@ def with_quantile_levels(df: DataFrame, levels=(0.1, 0.5, 0.9)) -> DataFrame:
         *[quantile_at(q).alias(f"p{int(round(q * 100))}") for q in levels])
 
 
-def _with_overall(per_group: DataFrame, rows: DataFrame, by: str, aggs: list, label: str = "OVERALL"):
-    """Per-group aggregates plus the same aggregates over all rows under `label`."""
-    overall = rows.agg(*aggs).withColumn(by, F.lit(label))
-    return per_group.unionByName(overall)
+def _with_overall(rows: DataFrame, by: str, aggs: list, label: str = "OVERALL") -> DataFrame:
+    """Per-group additive aggregates plus the OVERALL row, aggregating the rows once."""
+    per = rows.groupBy(by).agg(*aggs)
+    return add_overall(per, by, [c for c in per.columns if c != by], label)
 
 
 def accuracy_metrics(aligned: DataFrame, by: str = "category") -> DataFrame:
     """WAPE, MAPE, sMAPE, RMSE and bias per group plus OVERALL (actuals > 0)."""
     e = F.col("predicted") - F.col("actual")
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.abs(e)).alias("_ae"), F.sum("actual").alias("_a"),
-            F.avg(F.abs(e) / F.col("actual")).alias("_mape"),
-            F.avg(2 * F.abs(e) / (F.abs(F.col("predicted")) + F.col("actual"))).alias("_smape"),
-            F.avg(e * e).alias("_mse"), F.sum(e).alias("_se")]
-    g = _with_overall(aligned.groupBy(by).agg(*aggs), aligned, by, aggs)
+            F.sum(F.abs(e) / F.col("actual")).alias("_ape"),
+            F.sum(2 * F.abs(e) / (F.abs(F.col("predicted")) + F.col("actual"))).alias("_sape"),
+            F.sum(e * e).alias("_se2"), F.sum(e).alias("_se")]
+    g = _with_overall(aligned, by, aggs)
     return g.select(by, "n", pct_ratio(F.col("_ae"), F.col("_a")).alias("wape"),
-                    F.round(100 * F.col("_mape"), 2).alias("mape"),
-                    F.round(100 * F.col("_smape"), 2).alias("smape"),
-                    F.sqrt("_mse").alias("rmse"), pct_ratio(F.col("_se"), F.col("_a")).alias("bias_pct"))
+                    F.round(100 * F.col("_ape") / F.col("n"), 2).alias("mape"),
+                    F.round(100 * F.col("_sape") / F.col("n"), 2).alias("smape"),
+                    F.sqrt(F.col("_se2") / F.col("n")).alias("rmse"),
+                    pct_ratio(F.col("_se"), F.col("_a")).alias("bias_pct"))
 
 
 def rmsse(interval_fc: DataFrame, fact: DataFrame, history_end: str = "2024-12-31",
@@ -212,10 +208,11 @@ def zero_demand(interval_fc: DataFrame, fact: DataFrame, start: str = HOLDOUT_ST
         .select("store_id", "sku_id", "sale_date", by)
     j = fc.join(zeros, ["store_id", "sku_id", "sale_date"])
     v = F.col("forecast_value")
-    aggs = [F.count(F.lit(1)).alias("n_zero_days"), F.avg(F.abs(v)).alias("mean_abs_forecast"),
-            F.avg((v < 0.5).cast("double")).alias("share_below_half"), F.count_if(v < 0).alias("n_negative")]
-    return _with_overall(j.groupBy(by).agg(*aggs), j, by, aggs).select(
-        by, "n_zero_days", "mean_abs_forecast", "share_below_half", "n_negative")
+    aggs = [F.count(F.lit(1)).alias("n_zero_days"), F.sum(F.abs(v)).alias("_abs"),
+            F.count_if(v < 0.5).alias("_below"), F.count_if(v < 0).alias("n_negative")]
+    return _with_overall(j, by, aggs).select(
+        by, "n_zero_days", (F.col("_abs") / F.col("n_zero_days")).alias("mean_abs_forecast"),
+        (F.col("_below") / F.col("n_zero_days")).alias("share_below_half"), "n_negative")
 
 
 def interval_coverage(interval_fc: DataFrame, fact: DataFrame, start: str = HOLDOUT_START,
@@ -228,10 +225,10 @@ def interval_coverage(interval_fc: DataFrame, fact: DataFrame, start: str = HOLD
     j = fc.join(act, ["store_id", "sku_id", "sale_date"])
     inside = (F.col("lo") <= F.col("actual")) & (F.col("actual") <= F.col("hi"))
     aggs = [F.count(F.lit(1)).alias("n"), F.count_if(inside).alias("n_inside"),
-            F.avg(F.col("hi") - F.col("lo")).alias("mean_width")]
-    g = _with_overall(j.groupBy(by).agg(*aggs), j, by, aggs)
+            F.sum(F.col("hi") - F.col("lo")).alias("_width")]
+    g = _with_overall(j, by, aggs)
     return g.select(by, "n", "n_inside", pct_ratio(F.col("n_inside"), F.col("n")).alias("coverage_pct"),
-                    "mean_width")
+                    (F.col("_width") / F.col("n")).alias("mean_width"))
 
 
 def rolling_wape(aligned: DataFrame, days: int = 7, start: str = HOLDOUT_START, end: str = HOLDOUT_END,
@@ -259,7 +256,7 @@ def skill_vs_benchmark(aligned: DataFrame, benchmark: DataFrame, by: str = "cate
     j = aligned.join(bench, ["store_id", "sku_id", "sale_date"])
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("abs_error").alias("_em"),
             F.sum(F.abs(F.col("bench") - F.col("actual"))).alias("_eb"), F.sum("actual").alias("_a")]
-    g = _with_overall(j.groupBy(by).agg(*aggs), j, by, aggs)
+    g = _with_overall(j, by, aggs)
     wm = F.try_divide(100.0 * F.col("_em"), F.col("_a").cast("double"))
     wn = F.try_divide(100.0 * F.col("_eb"), F.col("_a").cast("double"))
     return g.select(by, "n", F.round(wm, 2).alias("wape_model"), F.round(wn, 2).alias("wape_naive"),
@@ -279,8 +276,7 @@ def method_leaderboard(aligned: DataFrame, benchmarks: dict, model_label: str =
         .withColumn("abs_error", F.abs(F.col("predicted") - F.col("actual")))
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("actual").alias("total_actual"), F.sum("abs_error").alias("_e")]
     per = long.groupBy("method", by).agg(*aggs)
-    overall = long.groupBy("method").agg(*aggs).withColumn(by, F.lit("OVERALL"))
-    return per.unionByName(overall).select(
+    return add_overall(per, by, ["n", "total_actual", "_e"], "OVERALL", keys=["method"]).select(
         "method", by, "n", F.col("total_actual").cast("long").alias("total_actual"),
         pct_ratio(F.col("_e"), F.col("total_actual")).alias("weighted_mape_pct"))
 

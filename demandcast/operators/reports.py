@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import date_range_filter, utc_date
 from ..functions.keys import normalize_key
-from ..functions.metrics import pct_ratio
+from ..functions.metrics import add_overall, pct_ratio
 from .evaluate import (HOLDOUT_END, HOLDOUT_START, latest_run, normalize_interval_forecast,
                        normalize_quantile_forecast)
 
@@ -26,8 +26,7 @@ def model_lift(pair: DataFrame, baseline: str = "ARIMA", challenger: str = "TFT"
                 for m in (baseline, challenger) for c in ("abs_error", "actual")] + [
             F.count_distinct(F.when(F.col("model_name") == challenger, F.struct(*SERIES))).alias("n_series")]
     per = pair.groupBy(by).agg(*sums(pair))
-    overall = pair.agg(*sums(pair)).withColumn(by, F.lit("OVERALL"))
-    both = per.unionByName(overall)
+    both = add_overall(per, by, [c for c in per.columns if c != by])
     wb = F.try_divide(100.0 * F.col(f"abs_error_{baseline}"), F.col(f"actual_{baseline}").cast("double"))
     wc = F.try_divide(100.0 * F.col(f"abs_error_{challenger}"), F.col(f"actual_{challenger}").cast("double"))
     return both.select(
@@ -131,11 +130,12 @@ def pinball_report(quantile_fc: DataFrame, fact: DataFrame) -> DataFrame:
                 .select("category", "actual", F.col("col.q").alias("q"), F.col("col.p").alias("p"))
                 .where(F.col("p").isNotNull()))
     loss = F.greatest(F.col("q") * (F.col("actual") - F.col("p")), (F.col("q") - 1) * (F.col("actual") - F.col("p")))
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(loss).alias("pinball"),
-            F.avg((F.col("actual") <= F.col("p")).cast("double")).alias("share_at_or_below")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(loss).alias("_loss"),
+            F.count_if(F.col("actual") <= F.col("p")).alias("_below")]
     per = entries.groupBy("category", F.col("q").alias("quantile_level")).agg(*aggs)
-    overall = entries.groupBy(F.col("q").alias("quantile_level")).agg(*aggs).withColumn("category", F.lit("OVERALL"))
-    return per.unionByName(overall).select("category", "quantile_level", "n", "pinball", "share_at_or_below")
+    both = add_overall(per, "category", ["n", "_loss", "_below"], keys=["quantile_level"])
+    return both.select("category", "quantile_level", "n", (F.col("_loss") / F.col("n")).alias("pinball"),
+                       (F.col("_below") / F.col("n")).alias("share_at_or_below"))
 
 
 def prediction_status(request: DataFrame, quantile_fc: DataFrame) -> DataFrame:
