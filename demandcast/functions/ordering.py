@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def global_running_sum(df: DataFrame, order: list, value: str, num_partitions: int | None = None
                        ) -> DataFrame:
@@ -18,7 +20,10 @@ def global_running_sum(df: DataFrame, order: list, value: str, num_partitions: i
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # The input feeds the range sampling, the local sums and the partition totals:
+    # checkpoint it so that its upstream runs once.
+    checkpoint_root(spark)
+    ranged = df.checkpoint().repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     local_w = Window.partitionBy("_pid").orderBy(*order)
     local = (ranged
              .withColumn("_lpos", F.row_number().over(local_w))

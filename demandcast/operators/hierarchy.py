@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import utc_date
 from ..functions.joins import checked_broadcast
+from ..session import checkpoint_root
 from .curate import sku_dimension
 
 
@@ -37,9 +38,12 @@ def top_down_allocation(rollup: DataFrame, fact: DataFrame, year: int = 2024) ->
     the series side is never shuffled by category, which would put a whole
     category into one task.
     """
+    # Series totals feed both the category totals and the shares: checkpoint them once.
+    checkpoint_root(fact.sparkSession)
     series = (fact.where(F.col("sale_year") == year)
                   .groupBy("category", "store_id", "sku_id").agg(F.sum("units_sold").alias("u"))
-                  .where(F.col("u") > 0))
+                  .where(F.col("u") > 0)
+                  .checkpoint())
     cat_units = checked_broadcast(series.groupBy("category").agg(F.sum("u").alias("cu")))
     shares = series.join(cat_units, "category").withColumn("share", F.col("u") / F.col("cu"))
     totals = checked_broadcast(rollup.where(F.col("level") == "category")

@@ -22,33 +22,40 @@ def _late_micros():
 
 
 def raw_quality(raw: DataFrame, store_dim: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """One row per rule (always present): rows breaking it and their share of all rows."""
+    """One row per rule (always present): rows breaking it and their share of all rows.
+
+    Every rule is a function of a row's own values, so the raw rows are first
+    collapsed to distinct rows with their multiplicity (one scan and one shuffle);
+    all counts are then weighted sums over those rows.
+    """
+    weighted = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_w"))
     ns, nk = normalize_key(F.col("store_id")), normalize_key(F.col("sku_id"))
     stores = checked_broadcast(store_dim.select(F.col("store_id").alias("_ds")).distinct())
     skus = checked_broadcast(sku_dim.select(F.col("sku_id").alias("_dk")).distinct())
-    flagged = (raw.withColumn("_ns", ns).withColumn("_nk", nk)
-                  .join(stores, F.col("_ns") == F.col("_ds"), "left")
-                  .join(skus, F.col("_nk") == F.col("_dk"), "left"))
+    flagged = (weighted.withColumn("_ns", ns).withColumn("_nk", nk)
+                       .join(stores, F.col("_ns") == F.col("_ds"), "left")
+                       .join(skus, F.col("_nk") == F.col("_dk"), "left"))
+
+    def n(pred):
+        return F.coalesce(F.sum(F.when(pred, F.col("_w"))), F.lit(0)).cast("long")
+
     row_rules = flagged.agg(
-        F.count(F.lit(1)).alias("_all"),
-        F.count_if(F.col("units_sold").isNull()).alias("null_units"),
-        F.count_if(F.col("units_sold") < 0).alias("negative_units"),
-        F.count_if(F.col("price").isNull()).alias("null_price"),
-        F.count_if(F.col("weather_temp_f").isNull()).alias("null_weather"),
-        F.count_if(F.col("promo_flag").isNull()).alias("null_promo"),
-        F.count_if(~(F.col("store_id").eqNullSafe(F.col("_ns")) & F.col("sku_id").eqNullSafe(F.col("_nk"))))
-         .alias("malformed_key"),
-        F.count_if(F.col("_ds").isNull()).alias("unknown_store"),
-        F.count_if(F.col("_dk").isNull()).alias("unknown_sku"),
-        F.count_if(_late_micros() > 2 * MICROS_PER_DAY).alias("late"))
-    dup = (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-              .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("_all"),
-                   F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("exact_duplicate")))
-    norm = raw.withColumn("store_id", ns).withColumn("sku_id", nk) \
-        .repartition("store_id", "sku_id", "sale_date")
-    versions = (norm.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-                    .groupBy("store_id", "sku_id", "sale_date")
-                    .agg(F.count(F.lit(1)).alias("n_distinct"), F.sum("c").alias("n")))
+        F.coalesce(F.sum("_w"), F.lit(0)).alias("_all"),
+        n(F.col("units_sold").isNull()).alias("null_units"),
+        n(F.col("units_sold") < 0).alias("negative_units"),
+        n(F.col("price").isNull()).alias("null_price"),
+        n(F.col("weather_temp_f").isNull()).alias("null_weather"),
+        n(F.col("promo_flag").isNull()).alias("null_promo"),
+        n(~(F.col("store_id").eqNullSafe(F.col("_ns")) & F.col("sku_id").eqNullSafe(F.col("_nk"))))
+        .alias("malformed_key"),
+        n(F.col("_ds").isNull()).alias("unknown_store"),
+        n(F.col("_dk").isNull()).alias("unknown_sku"),
+        F.coalesce(F.sum(F.col("_w") - 1), F.lit(0)).cast("long").alias("exact_duplicate"),
+        n(_late_micros() > 2 * MICROS_PER_DAY).alias("late"))
+    versions = (weighted.withColumn("store_id", ns).withColumn("sku_id", nk)
+                        .groupBy(*RAW_COLUMNS).agg(F.sum("_w").alias("c"))
+                        .groupBy("store_id", "sku_id", "sale_date")
+                        .agg(F.count(F.lit(1)).alias("n_distinct"), F.sum("c").alias("n")))
     restated = versions.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_all"),
                             F.coalesce(F.sum(F.when(F.col("n_distinct") > 1, F.col("n"))), F.lit(0))
                             .alias("restated"))
@@ -57,8 +64,7 @@ def raw_quality(raw: DataFrame, store_dim: DataFrame, sku_dim: DataFrame) -> Dat
         stack = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in rules)
         return one_row.selectExpr("_all", f"stack({len(rules)}, {stack}) AS (rule, n_rows)")
 
-    parts = (rule_rows(row_rules, [r for r in RULES if r not in ("exact_duplicate", "restated")])
-             .unionByName(rule_rows(dup, ["exact_duplicate"]))
+    parts = (rule_rows(row_rules, [r for r in RULES if r != "restated"])
              .unionByName(rule_rows(restated, ["restated"])))
     return parts.select("rule", "n_rows",
                         F.try_divide(F.col("n_rows").cast("double"), F.col("_all")).alias("share"))

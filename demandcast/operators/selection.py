@@ -53,12 +53,15 @@ def top_by_limit(fact: DataFrame, key: str, year: int = 2024, n: int = 30,
 
 
 def univariate_training_set(fact: DataFrame, top_skus: DataFrame, start: str = "2020-01-01",
-                            end: str = "2024-12-31") -> DataFrame:
-    """Date, keys and units for the selected SKUs in every store; both dates inclusive."""
+                            end: str = "2024-12-31", extra: tuple = ()) -> DataFrame:
+    """Date, keys and units for the selected SKUs in every store; both dates inclusive.
+
+    `extra` names further fact columns to carry (for example the category).
+    """
     keys = top_skus.select("sku_id").distinct()
     return (fact.where(date_range_filter("sale_date", start, end))
                 .join(keys, "sku_id", "left_semi")
-                .select("sale_date", "store_id", "sku_id", "units_sold"))
+                .select("sale_date", "store_id", "sku_id", "units_sold", *extra))
 
 
 COVARIATE_COLUMNS = ["series_id", "store_id", "sku_id", "sale_date", "units_sold", "promo_flag",

@@ -42,8 +42,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, first_origin: st
     column arithmetic and equi-joins instead of a range join.
     """
     s = Stages(spark, data_dir)
-    train = univariate_training_frame(s)
-    cats = s.fact.select("store_id", "sku_id", "category").distinct()
+    train = univariate_training_frame(s, extra=("category",))
     lo, hi = F.lit(first_origin).cast("date"), F.lit(last_origin).cast("date")
     next_first = F.add_months(F.trunc("sale_date", "month"), 1)
     hist_origin = F.when((F.datediff(next_first, "sale_date") <= window) & next_first.between(lo, hi), next_first)
@@ -54,8 +53,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, first_origin: st
                .where(F.col("forecast").isNotNull()))
     scored = (train.where(F.col("units_sold") > 0).withColumn("origin", score_origin)
                    .where(F.col("origin").isNotNull())
-                   .join(fc, ["store_id", "sku_id", "origin"])
-                   .join(cats, ["store_id", "sku_id"]))
+                   .join(fc, ["store_id", "sku_id", "origin"]))
     g = scored.groupBy("origin", "category").agg(
         F.count(F.lit(1)).alias("n"), F.sum("units_sold").alias("total_actual"),
         F.sum(F.abs(F.col("forecast") - F.col("units_sold"))).alias("_e"))

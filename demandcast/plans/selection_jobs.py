@@ -52,9 +52,10 @@ def top_stores_by_revenue(spark: SparkSession, data_dir: str, n: int = 30) -> Da
         .select("store_id", "rev_2024", "rank_pos")
 
 
-def univariate_training_frame(s: Stages, n: int = 200) -> DataFrame:
+def univariate_training_frame(s: Stages, n: int = 200, extra: tuple = ()) -> DataFrame:
     """Daily units of the top-n SKUs in every store for 2020-2024 (not written)."""
-    return selection.univariate_training_set(s.fact, selection.top_by_rank(s.fact, "sku_id", 2024, n))
+    return selection.univariate_training_set(s.fact, selection.top_by_rank(s.fact, "sku_id", 2024, n),
+                                             extra=extra)
 
 
 def build_univariate_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
