@@ -144,8 +144,8 @@ def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
     """Per series and holiday name: mean units on the holiday against same-weekday days nearby.
 
     Comparison days lie exactly 7, 14, 21 or 28 days before or after a date of
-    that holiday and are not themselves a date of the region's calendar.  Both
-    derived date tables are calendar-sized and broadcast after a size check.
+    that holiday and are not themselves a date of the region's calendar.  The
+    derived date table is calendar-sized and broadcast after a size check.
     """
     cal = calendar.where(F.col("holiday_region") == region).select("holiday_name", "holiday_date").distinct()
     all_dates = cal.select(F.col("holiday_date").alias("_d")).distinct()
@@ -153,13 +153,19 @@ def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
     comp = (cal.select("holiday_name", F.explode(shifts).alias("_o"), "holiday_date")
                .select("holiday_name", F.date_add("holiday_date", F.col("_o")).alias("sale_date"))
                .join(all_dates, F.col("sale_date") == F.col("_d"), "left_anti").distinct())
+    # Holiday and comparison dates in one small role table: a single join and a single
+    # aggregate over the fact.  A row counts once per name and role.
+    roles = checked_broadcast(
+        cal.select("holiday_name", F.col("holiday_date").alias("sale_date"), F.lit(True).alias("_is_hol"))
+           .unionByName(comp.select("holiday_name", "sale_date", F.lit(False).alias("_is_hol"))))
     rows = fact.where(F.col("units_sold").isNotNull()).select(*SERIES, "sale_date", "units_sold")
-    hol = (rows.join(checked_broadcast(cal.withColumnRenamed("holiday_date", "sale_date")), "sale_date")
+    units = F.col("units_sold")
+    out = (rows.join(roles, "sale_date")
                .groupBy(*SERIES, "holiday_name")
-               .agg(F.count(F.lit(1)).alias("n_holiday_days"), F.avg("units_sold").alias("holiday_mean")))
-    base = (rows.join(checked_broadcast(comp), "sale_date")
-                .groupBy(*SERIES, "holiday_name").agg(F.avg("units_sold").alias("baseline_mean")))
-    out = hol.join(base, SERIES + ["holiday_name"], "left")
+               .agg(F.count_if(F.col("_is_hol")).alias("n_holiday_days"),
+                    F.avg(F.when(F.col("_is_hol"), units)).alias("holiday_mean"),
+                    F.avg(F.when(~F.col("_is_hol"), units)).alias("baseline_mean"))
+               .where(F.col("n_holiday_days") >= 1))
     return out.select(*SERIES, "holiday_name", "n_holiday_days", "holiday_mean", "baseline_mean",
                       F.when(F.col("baseline_mean") != 0, F.col("holiday_mean") / F.col("baseline_mean"))
                       .alias("lift"))
