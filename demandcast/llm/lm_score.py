@@ -4,7 +4,7 @@ A word seen r times after its predecessor h gets the probability d(r) * r / c(h)
 Good-Turing discounts d lower small counts.  What they free goes to the words never seen after h,
 in proportion to their unigram probability; the backoff weight of h makes all words add up to one.
 
-The 65,534 most frequent words are classes of their own and all rarer words share one.  A rare
+Up to 65,534 of the most frequent words are classes of their own and all rarer words share one.  A rare
 word's probability is that of its class after h, times its own discounted share of the class, so
 every word keeps its own count.  All unseen words together count as one word of that class.
 
@@ -201,6 +201,19 @@ def _count_of_counts(tables: DataFrame, kind: str) -> tuple[dict[int, int], int,
     return {r: n for r, n in sums.items() if r <= LARGEST_DISCOUNTED + 1}, sum(sums.values()), total
 
 
+def _most_frequent(rows: DataFrame, most: int) -> list:
+    """All keys above the lowest frequency, in steps of about 1 %, that leaves at most `most` of them."""
+    step = F.floor(F.log2("n") * 64)
+    sizes = sorted(rows.groupBy(step.alias("step")).count().collect(), reverse=True)  # some thousand steps at most
+    lowest, taken = None, 0
+    for row in sizes:
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row["step"]
+    return rows.where(step >= lowest).orderBy(F.desc("n"), "key").collect() if lowest is not None else []
+
+
 def fit(docs: DataFrame, folder: str) -> KatzModel | None:
     """Learns the model from all texts of `docs`; its tables are written below `folder`."""
     spark = docs.sparkSession
@@ -219,7 +232,7 @@ def fit(docs: DataFrame, folder: str) -> KatzModel | None:
     words = spark.read.schema(schema).parquet(folder)
     seen, distinct, total = _count_of_counts(words, "word")
     factors = discounts(seen)
-    top = _rows(words, "word", 1).orderBy(F.desc("n"), "key").limit(CLASSES - 2).collect()
+    top = _most_frequent(_rows(words, "word", 1), CLASSES - 2)
     counts = {int(row["key"]) % (1 << 64): row["n"] for row in top}
     counts.setdefault(END, docs.count())
     classes = {key: i for i, key in enumerate(counts, 1)}

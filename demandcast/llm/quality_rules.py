@@ -63,7 +63,11 @@ def _repeated_window_words(df: DataFrame) -> DataFrame:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the counts and shares that the rules use, and `base_failed`."""
+    """Adds the counts and shares that the rules use, and `base_failed`.
+
+    Checkpoint the result before filtering by it: Spark would move such a filter below the steps
+    here and compute them again for every word.
+    """
     df = docs.withColumn("_words", words(whole_text(text))).withColumn("_lines", _lines_with_a_word(whole_text(text)))
     df = (df.withColumn("n_words", F.size("_words").cast("long"))
             .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
