@@ -17,9 +17,9 @@ from demandcast.session import checkpoint_root, run_folder
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     checkpoint_root(spark)
-    measured = quality_rules.measure(docs.select(F.struct("*").alias("row"), "doc_id", "lang", "text"))
-    statistics = measured.select("doc_id", "lang", "base_failed", *quality_rules.RULES).checkpoint()
-    cutoffs = quality_rules.learn_cutoffs(statistics, read_corpus(spark, data_dir, "labels"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "lang", "text")
+    measured = quality_rules.measure(rows).drop("text").checkpoint()
+    cutoffs = quality_rules.learn_cutoffs(measured, read_corpus(spark, data_dir, "labels"))
     return quality_rules.apply_cutoffs(measured, cutoffs).where("kept").select("row.*")
 
 
