@@ -82,7 +82,7 @@ def adjust_steps(grid: DataFrame, window: int = 28, threshold: float = 3.0) -> D
     At each day the mean of the next `window` days minus the mean of the previous
     `window` days is the candidate shift.  A day is a step when that shift is
     larger than `threshold` pooled standard errors and is the largest within
-    +-window days.  History before each step is moved by the step size, so the
+    +-window days (of equal ones the latest), so a window holds one step at most.  History before each step is moved by the step size, so the
     adjusted series sits at the level after the last step.
     """
     d = F.unix_date("sale_date")
@@ -97,9 +97,10 @@ def adjust_steps(grid: DataFrame, window: int = 28, threshold: float = 3.0) -> D
     shift = F.col("_ma") - F.col("_mb")
     se = F.sqrt(F.pow(F.col("_sb"), 2) / F.col("_nb") + F.pow(F.col("_sa"), 2) / F.col("_na"))
     g = g.withColumn("_shift", shift).withColumn(
-        "_cand", (F.col("_nb") >= window) & (F.col("_na") >= window) & (F.abs(shift) > threshold * se) & (se > 0))
-    peak = F.max(F.when(F.col("_cand"), F.abs(F.col("_shift")))).over(base.rangeBetween(-window, window))
-    g = g.withColumn("is_step", F.coalesce(F.col("_cand") & (F.abs(F.col("_shift")) >= peak), F.lit(False)))
+        "_cand", (F.col("_nb") >= window) & (F.col("_na") >= window) & (F.abs(shift) > threshold * se))
+    size = F.struct(F.abs(F.col("_shift")), d)
+    peak = F.max(F.when(F.col("_cand"), size)).over(base.rangeBetween(-window, window))
+    g = g.withColumn("is_step", F.coalesce(F.col("_cand") & (size == peak), F.lit(False)))
     # Each step's size is applied to the days strictly before it; a later step applies too.
     g = g.withColumn("_step_size", F.when(F.col("is_step"), F.col("_shift")).otherwise(F.lit(0.0)))
     g = g.withColumn("_adj", F.coalesce(F.sum("_step_size").over(
@@ -114,7 +115,9 @@ def decompose(grid: DataFrame, weekly: int = 7, yearly_min_days: int = 730, year
               ) -> DataFrame:
     """Additive split into trend, weekly, yearly and remainder parts that sum to the series.
 
-    trend: centred moving average over `weekly` days (shorter at the ends);
+    trend: centred moving average over a year for series of at least two years, with
+    its first and last full value held at the ends, and over `weekly` days for shorter
+    series, so that the season of a year never ends up in it;
     weekly: the series' mean detrended value per weekday, centred to sum to zero;
     yearly: for series of at least two years, the smoothed mean of what is left
     per day of year; remainder: the rest.
@@ -123,12 +126,18 @@ def decompose(grid: DataFrame, weekly: int = 7, yearly_min_days: int = 730, year
     s = Window.partitionBy(*SERIES)
     h = weekly // 2
     y = F.col("units_sold").cast("double")
+    year = s.orderBy(d).rangeBetween(-182, 182)
     g = grid.withColumn("_y", y).withColumn(
-        "trend", F.avg("_y").over(s.orderBy(d).rangeBetween(-h, h)))
+        "_span", F.datediff(F.max("sale_date").over(s), F.min("sale_date").over(s)) + 1)
+    g = g.withColumn("_week", F.avg("_y").over(s.orderBy(d).rangeBetween(-h, h)))
+    g = g.withColumn("_year", F.when((F.col("_span") >= yearly_min_days) & (F.count("_y").over(year) == 365),
+                                     F.avg("_y").over(year)))
+    held = [F.last("_year", ignorenulls=True).over(s.orderBy(o).rowsBetween(Window.unboundedPreceding, 0))
+            for o in (d, d.desc())]
+    g = g.withColumn("trend", F.coalesce(*held, "_week"))
     g = g.withColumn("_dow", F.dayofweek("sale_date")).withColumn("_detr", F.col("_y") - F.col("trend"))
     g = g.withColumn("_wk", F.avg("_detr").over(Window.partitionBy(*SERIES, "_dow")))
     g = g.withColumn("weekly", F.col("_wk") - F.avg("_wk").over(s))
-    g = g.withColumn("_span", F.datediff(F.max("sale_date").over(s), F.min("sale_date").over(s)) + 1)
     g = g.withColumn("_doy", F.dayofyear("sale_date")).withColumn("_rest", F.col("_detr") - F.col("weekly"))
     g = g.withColumn("_yr", F.avg("_rest").over(Window.partitionBy(*SERIES, "_doy")))
     yh = yearly_smooth // 2

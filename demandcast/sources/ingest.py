@@ -91,10 +91,28 @@ def quarantine(raw: DataFrame) -> DataFrame:
 CLEAN_TABLE = "sales_clean"
 
 
+def _missed(raw: DataFrame, spark: SparkSession, root: str, clean_table: str) -> DataFrame:
+    """Of rows stamped before the mark, those that no earlier load has seen and that change something.
+
+    Accepted rows count if they would replace the current row of their key or add one;
+    rejected ones if they are not in quarantine yet.
+    """
+    accepted, rejected = split_rejected(raw)
+    current = read_clean(spark, root, clean_table).select(*KEY, _preference().alias("_current"))
+    better = (latest_per_key(accepted).withColumn("_new", _preference()).join(current, KEY, "left")
+              .where(F.col("_current").isNull() | (F.col("_new") > F.col("_current"))).select(*CLEAN_COLUMNS))
+    known = read_quarantine(spark, root, clean_table)
+    rejected = rejected.select(*CLEAN_COLUMNS)
+    return better.unionByName(rejected if known is None else rejected.subtract(known.select(*CLEAN_COLUMNS)))
+
+
 def ingest_incremental(spark: SparkSession, raw_path: str, root: str,
-                       clean_table: str = CLEAN_TABLE) -> dict:
+                       clean_table: str = CLEAN_TABLE, overlap_days: int = 30) -> dict:
     """Loads the raw rows ingested after the persisted high-water mark into the clean table.
 
+    Rows can turn up with a stamp at or before the mark.  The last `overlap_days` before it are
+    therefore read again, and what earlier loads missed there is loaded too.
+
     Only sale-year partitions touched by new rows are rewritten; the other
     partitions of the previous version are reused by reference.  The new
     version and its high-water mark are published by a single commit record,
@@ -104,7 +122,12 @@ def ingest_incremental(spark: SparkSession, raw_path: str, root: str,
     raw = read_raw_sales(spark, raw_path)
     prev = tables.latest_commit(spark, root, clean_table)
     hwm = prev.high_water_mark if prev else None
-    new_raw = raw if hwm is None else raw.where(F.col("ingested_at") > F.lit(hwm))
+    new_raw = raw
+    if hwm is not None:
+        mark = F.lit(hwm)
+        late = raw.where((F.col("ingested_at") <= mark) & (F.col("ingested_at") > mark - F.make_dt_interval(F.lit(overlap_days))))
+        new_raw = (raw.where(F.col("ingested_at") > mark).select(*CLEAN_COLUMNS)
+                   .unionByName(_missed(late, spark, root, clean_table)))
     return merge_batch(spark, new_raw, root, clean_table)
 
 

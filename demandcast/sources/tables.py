@@ -16,6 +16,7 @@ committing leaves files that no reader ever sees.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -29,7 +30,10 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("high_water_mark", T.TimestampType()),
     T.StructField("description", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
+#: Timestamps of commit records keep their microseconds.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 COMMIT_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("version", T.StringType())])
 
@@ -40,6 +44,7 @@ class Commit:
     paths: list
     high_water_mark: object
     description: str | None
+    schema: str | None = None
 
 
 def new_version() -> str:
@@ -55,7 +60,7 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
     """The greatest committed version of a table, or None if it has never been written."""
     commits_dir = f"{_table_dir(root, name)}/_commits"
     try:
-        commits = spark.read.schema(COMMIT_READ_SCHEMA).json(commits_dir)
+        commits = spark.read.schema(COMMIT_READ_SCHEMA).options(**_TIMES).json(commits_dir)
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
     except Exception as exc:  # no commit folder yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -64,16 +69,20 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
     if not row:
         return None
     r = row[0]
-    return Commit(r["version"], list(r["paths"]), r["high_water_mark"], r["description"])
+    return Commit(r["version"], list(r["paths"]), r["high_water_mark"], r["description"], r["schema"])
 
 
 def commit(spark: SparkSession, root: str, name: str, version: str, paths: list,
-           high_water_mark=None, description: str | None = None) -> None:
-    """Publishes a version by writing its one-file commit record."""
+           high_water_mark=None, description: str | None = None, schema: T.StructType | None = None) -> None:
+    """Publishes a version by writing its one-file commit record.
+
+    With a schema the table reads back with the types it was written with, partition
+    columns included, also while it is empty.
+    """
     rec = spark.createDataFrame(
-        [(paths, None, high_water_mark, description)], COMMIT_SCHEMA
+        [(paths, None, high_water_mark, description, schema.json() if schema else None)], COMMIT_SCHEMA
     ).withColumn("committed_at", F.current_timestamp())
-    rec.coalesce(1).write.mode("errorifexists").json(
+    rec.coalesce(1).write.mode("errorifexists").options(**_TIMES).json(
         f"{_table_dir(root, name)}/_commits/version={version}")
 
 
@@ -108,7 +117,7 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list | None =
     spark = df.sparkSession
     version = new_version()
     path = write_data(df, root, name, version, partition_by, sort_by, num_partitions)
-    commit(spark, root, name, version, [path], high_water_mark, description)
+    commit(spark, root, name, version, [path], high_water_mark, description, df.schema)
     return version
 
 
@@ -118,7 +127,7 @@ def append_version(df: DataFrame, root: str, name: str, description: str | None
     prev = latest_commit(spark, root, name)
     version = new_version()
     path = write_data(df, root, name, version)
-    commit(spark, root, name, version, (prev.paths if prev else []) + [path], None, description)
+    commit(spark, root, name, version, (prev.paths if prev else []) + [path], None, description, df.schema)
     return version
 
 
@@ -133,6 +142,8 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 def read_commit(spark: SparkSession, root: str, name: str, c: Commit, schema=None) -> DataFrame:
     base = f"{_table_dir(root, name)}/data"
     reader = spark.read.option("basePath", base)
+    if schema is None and c.schema is not None:
+        schema = T.StructType.fromJson(json.loads(c.schema))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*c.paths).drop("version")

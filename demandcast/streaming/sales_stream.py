@@ -46,8 +46,12 @@ def ingest_batch_writer(root: str, sku_dim: DataFrame | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"batch-{batch_id}"
-        res = ingest.merge_batch(spark, batch, root, ingest.CLEAN_TABLE, batch_tag=tag)
-        if sku_dim is None or not res["touched_years"]:
+        ingest.merge_batch(spark, batch, root, ingest.CLEAN_TABLE, batch_tag=tag)
+        if sku_dim is None:
+            return
+        # Each table names the last batch it holds, so a stop between two writes is made good here.
+        logged = tables.latest_commit(spark, root, UPDATES_TABLE)
+        if logged is not None and logged.description == tag:
             return
         touched = ingest.normalize_keys(batch).select("sale_date").distinct()
         clean = ingest.read_clean(spark, root)

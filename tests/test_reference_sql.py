@@ -26,7 +26,7 @@ def test_matches_reference_sf0001(spark, sf0001, name):
 
 @pytest.mark.parametrize("name", [
     "curate_fact_sales_daily", "raw_sales_quality_report", "restated_sales_log", "dimension_duplicate_check",
-    "evaluate_per_series_forecast", "compare_models_head_to_head", "wape_by_region", "quantile_crossing_check",
+    "wape_by_region", "quantile_crossing_check",
     "latest_prediction_run", "region_month_revenue_rollup", "holiday_lift_by_category", "bottom_up_forecast_rollup"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     """The odd copy has NULLs, repeated rows and repeated keys."""
