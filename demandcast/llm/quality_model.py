@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -31,11 +31,13 @@ from .text import whole_text, words
 LABELLERS = (
     ("symbols", "symbol_share", (0.0, 0.01), (0.0, 0.05)),
     ("capitals", "capital_share", (0.0, 0.12), (0.0, 0.2)),
-    ("variety", "distinct_share", (0.65, 1.0), (0.55, 1.0)),
+    ("variety", "variety", (0.85, 1.0), (0.8, 1.0)),
     ("word_length", "word_length", (4.0, 6.2), (3.0, 7.0)),
     ("line_length", "line_words", (4.0, 400.0), (1.5, 2000.0)),
 )
 SAMPLE = 20_000
+#: Partitions of the training rows, whose number is bounded: each of the solver's passes runs so many tasks.
+TRAINING_PARTS = 8
 
 
 def add_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -45,8 +47,8 @@ def add_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     n = F.size("_words")
     return (df.withColumn("symbol_share", F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")) / F.col("_chars"))
             .withColumn("capital_share", F.length(F.regexp_replace(body, r"\P{Lu}+", "")) / F.col("_chars"))
-            .withColumn("distinct_share", F.least(F.lit(1.0), F.size(F.array_distinct(F.slice("_words", 1, 300)))
-                                                  / F.least(n, F.lit(300))))
+            # Distinct words grow with a power of all words; that power hardly depends on the length of a text.
+            .withColumn("variety", F.when(n > 1, F.log(F.size(F.array_distinct("_words"))) / F.log(n)).otherwise(1.0))
             .withColumn("word_length", F.col("_chars") / n)
             .withColumn("line_words", n / (F.length(F.regexp_replace(body, r"[^\n]+", "")) + 1)))
 
@@ -104,14 +106,15 @@ def train(measured: DataFrame, patterns: dict[str, int], text: str = "text", sam
     share = min(1.0, sample / max(1, sum(patterns.values())))
     chosen = measured.where(F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 30)) < int(share * (1 << 30)))
     chosen = add_features(chosen, text).withColumn("_good", known[votes()])
+    hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=features)
+    scaling = Normalizer(inputCol="_counts", outputCol="_features")
+    rows = scaling.transform(hashing.transform(chosen)).select("_features", "_good").checkpoint()
     # A document counts as good with its probability and as bad with the rest.
-    rows = chosen.select("_terms", F.explode(F.array(
+    rows = rows.coalesce(TRAINING_PARTS).select("_features", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("_good").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (1 - F.col("_good")).alias("weight")))).alias("c")).select("_terms", "c.*")
-    steps = [HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=features),
-             Normalizer(inputCol="_counts", outputCol="_features"),
-             LogisticRegression(featuresCol="_features", weightCol="weight", regParam=1e-4, maxIter=30)]
-    return Pipeline(stages=steps).fit(rows.where("weight > 0"))
+        F.struct(F.lit(0.0).alias("label"), (1 - F.col("_good")).alias("weight")))).alias("c")).select("_features", "c.*")
+    linear = LogisticRegression(featuresCol="_features", weightCol="weight", regParam=1e-4, maxIter=30)
+    return PipelineModel([hashing, scaling, linear.fit(rows.where("weight > 0"))])
 
 
 def classify(docs: DataFrame, text: str = "text", sample: int = SAMPLE, least: float = 0.6) -> DataFrame:

@@ -75,7 +75,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("_n_lines", F.size("_lines").cast("long"))
             .withColumn("n_dup_lines", F.col("_n_lines") - F.size(F.array_distinct("_lines"))))
     df = _repeated_window_words(df)
-    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+
+    def share(part: str, whole: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+
     return (df.withColumn("symbol_share", share("n_symbols", "word_chars"))
               .withColumn("dup_line_share", share("n_dup_lines", "_n_lines"))
               .withColumn("repeat_share", share("n_repeat_words", "n_words"))

@@ -76,7 +76,10 @@ def katz_by_hand(texts):
             before[last] += 1
             last = w
     factor = [lm_score.discounts(Counter(c.values())) for c in (words, pairs)]
-    held = lambda n, f: n * (f[n] if n <= 5 else 1)
+
+    def held(n, f):
+        return n * (f[n] if n <= 5 else 1)
+
     share = {w: held(n, factor[0]) / sum(words.values()) for w, n in words.items()}
     unseen, after = 1 - sum(share.values()), defaultdict(dict)
     for (h, w), n in pairs.items():
