@@ -1,7 +1,7 @@
 """Quality classifier trained without hand-made labels.
 
 Several overlapping heuristics each call a document good, bad, or abstain.
-Expectation-maximisation estimates how often each is right from how they agree, which turns the
+Expectation-maximisation estimates from their overlaps how often each is right, which turns the
 votes of a document into a probability of being good.  These probabilities train a linear model
 on hashed words and word shapes, which then scores every document, also those on which the
 heuristics abstain or disagree.
@@ -35,6 +35,10 @@ LABELLERS = (
     ("word_length", "word_length", (4.0, 6.2), (3.0, 7.0)),
     ("line_length", "line_words", (4.0, 400.0), (1.5, 2000.0)),
 )
+#: Shares mean little in texts shorter than this.
+FEW_WORDS = 20
+#: The largest share of good documents that a labeller may be estimated to call bad.
+FALSE_ALARMS = 0.005
 SAMPLE = 20_000
 #: Partitions of the training rows, whose number is bounded: each of the solver's passes runs so many tasks.
 TRAINING_PARTS = 8
@@ -54,39 +58,45 @@ def add_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def votes() -> Column:
-    """One letter per labeller: + good, - bad, 0 no opinion."""
+    """One letter per labeller: + good, - bad, 0 no opinion.  Nobody has one on texts of a few words."""
     def vote(statistic: str, good: tuple, bad: tuple) -> Column:
         value = F.col(statistic)
-        return F.when(value.between(*good), "+").when(~value.between(*bad), "-").otherwise("0")
+        return (F.when(F.size("_words") < FEW_WORDS, "0").when(value.between(*good), "+")
+                .when(~value.between(*bad), "-").otherwise("0"))
     return F.concat(*[vote(*rest) for _, *rest in LABELLERS])
 
 
-def estimate(patterns: dict[str, int], rounds: int = 100) -> tuple[float, list[dict]]:
-    """Share of good documents, and for each labeller its chance of each vote on good and on bad ones.
+def estimate(patterns: dict[str, int], rounds: int = 100) -> tuple[float, list[tuple]]:
+    """Share of good documents, and for each labeller how often it calls good ones and bad ones bad.
 
     `patterns` counts the documents by pattern of votes; there are at most three to the power of
-    the number of labellers.
+    the number of labellers.  Abstentions say nothing about a document.  Most bad documents have one fault,
+    which only one labeller sees; without the bound on false alarms, the estimate would take that
+    labeller for the one that errs.
     """
-    m = max(map(len, patterns), default=0)
-    prior = 0.7
-    chances = [{"+": (0.7, 0.3), "-": (0.1, 0.5), "0": (0.2, 0.2)} for _ in range(m)]
+    total = sum(patterns.values())
+    prior, rates = 0.8, [(FALSE_ALARMS, 0.3)] * max(map(len, patterns), default=0)
     for _ in range(rounds):
-        sums = [{v: [1.0, 1.0] for v in "+-0"} for _ in range(m)]  # one document each, so that no chance is zero
-        good = total = 1e-9
+        good = 0.0
+        # Each class starts with ten documents that the labeller judged at its first rates, so that no rate is zero.
+        bad_votes, all_votes = [[10 * FALSE_ALARMS, 3.0] for _ in rates], [[10.0, 10.0] for _ in rates]
         for pattern, n in patterns.items():
-            p = posterior(pattern, prior, chances)
-            good, total = good + n * p, total + n
-            for i, v in enumerate(pattern):
-                sums[i][v][0] += n * p
-                sums[i][v][1] += n * (1 - p)
-        prior = min(0.999, max(0.001, good / total))
-        chances = [{v: tuple(s[v][k] / sum(s[w][k] for w in "+-0") for k in (0, 1)) for v in "+-0"} for s in sums]
-    return prior, chances
-
-
-def posterior(pattern: str, prior: float, chances: list[dict]) -> float:
+            p = posterior(pattern, prior, rates)
+            good += n * p
+            for i, vote in enumerate(pattern):
+                for k, weight in enumerate((n * p, n * (1 - p))):
+                    all_votes[i][k] += weight * (vote != "0")
+                    bad_votes[i][k] += weight * (vote == "-")
+        prior = min(0.999, max(0.001, good / max(1, total)))
+        rates = [(min(FALSE_ALARMS, b[0] / a[0]), min(0.999, b[1] / a[1])) for b, a in zip(bad_votes, all_votes)]
+    return prior, rates
+
+
+def posterior(pattern: str, prior: float, rates: list[tuple]) -> float:
     """Probability that a document with these votes is good."""
-    odds = math.log(prior / (1 - prior)) + sum(math.log(c[v][0] / c[v][1]) for c, v in zip(chances, pattern))
+    odds = math.log(prior / (1 - prior))
+    for vote, (good, bad) in zip(pattern, rates):
+        odds += {"-": math.log(good / bad), "+": math.log((1 - good) / (1 - bad)), "0": 0.0}[vote]
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
@@ -101,8 +111,8 @@ def add_features(df: DataFrame, text: str = "text") -> DataFrame:
 def train(measured: DataFrame, patterns: dict[str, int], text: str = "text", sample: int = SAMPLE,
           features: int = 1 << 16) -> PipelineModel:
     """Fits the linear model on about `sample` documents with the probabilities of their votes."""
-    prior, chances = estimate(patterns)
-    known = F.create_map(*[F.lit(x) for p in patterns for x in (p, posterior(p, prior, chances))])
+    prior, rates = estimate(patterns)
+    known = F.create_map(*[F.lit(x) for p in patterns for x in (p, posterior(p, prior, rates))])
     share = min(1.0, sample / max(1, sum(patterns.values())))
     chosen = measured.where(F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 30)) < int(share * (1 << 30)))
     chosen = add_features(chosen, text).withColumn("_good", known[votes()])

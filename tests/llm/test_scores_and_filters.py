@@ -147,3 +147,15 @@ def test_quality_model(spark, no_docs):
     kept = {r.doc_id for r in quality_model.classify(df).where("kept").collect()}
     assert len(kept & set(range(150))) > 145 and len(kept - set(range(150))) < 3
     assert quality_model.classify(no_docs).count() == 0
+
+
+def test_estimated_rates_of_labellers():
+    # Made-up votes: three labellers catch 80, 60 and 40 % of the bad documents, and abstain on a tenth of all.
+    rng = np.random.default_rng(4)
+    bad = rng.random(20_000) < 0.2
+    votes = [np.where(rng.random(20_000) < 0.1, "0", np.where(rng.random(20_000) < np.where(bad, hit, 0.003), "-", "+"))
+             for hit in (0.8, 0.6, 0.4)]
+    prior, rates = quality_model.estimate(Counter(map("".join, zip(*votes))))
+    assert prior == pytest.approx(0.8, abs=0.03)
+    assert [hit for _, hit in rates] == pytest.approx([0.8, 0.6, 0.4], abs=0.06)
+    assert quality_model.posterior("-++", prior, rates) < 0.5 < quality_model.posterior("0+0", prior, rates)
