@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ..functions.calendar import MICROS_PER_DAY
 from ..functions.joins import checked_broadcast
 from ..session import checkpoint_root, ship_by_value
+from ..sources import tables
 from . import arima, preprocess
 
 SERIES = ["store_id", "sku_id"]
@@ -55,19 +56,16 @@ class UnivariateModel:
     PARTS = ("models", "weekly", "yearly", "holiday_effects", "calendar")
 
     def save(self, path: str) -> None:
-        for part in self.PARTS:
-            getattr(self, part).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{part}")
+        def write(folder: str) -> None:
+            for part in self.PARTS:
+                getattr(self, part).write.mode("errorifexists").parquet(f"{folder}/{part}")
+        tables.save_parts(self.models.sparkSession, path, write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UnivariateModel":
-        """Reads a saved model; a missing model is an error."""
-        parts = {}
-        for part in cls.PARTS:
-            try:
-                parts[part] = spark.read.parquet(f"{path.rstrip('/')}/{part}")
-            except Exception as exc:
-                raise FileNotFoundError(f"no saved per-series model at {path} ({part})") from exc
-        return cls(**parts)
+        """Reads the model last saved at `path`; a missing model is an error."""
+        folder = tables.saved_parts(spark, path)
+        return cls(**{part: spark.read.parquet(f"{folder}/{part}") for part in cls.PARTS})
 
 
 def _fit_group(max_order: int, max_d: int):
@@ -218,8 +216,9 @@ def _regression_group(regressors: tuple, max_order: int):
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("sale_date")
-        x = np.column_stack([np.ones(len(pdf))] + [pdf[c].astype(float).fillna(0.0).to_numpy()
-                                                    for c in regressors])
+        # A missing value takes the series' mean, which leaves the regression unmoved.
+        known = [pdf[c].astype(float) for c in regressors]
+        x = np.column_stack([np.ones(len(pdf))] + [v.fillna(v.mean()).fillna(0.0).to_numpy() for v in known])
         hist = pdf["units_sold"].notna().to_numpy()
         fut = ~hist
         if not fut.any():

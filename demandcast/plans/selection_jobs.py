@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import curate as curate_ops
 from ..operators import selection
 from ..operators.covariate import history_features as history_ops
-from ..sources import ingest, tables
-from .base import Stages, publish, tables_root
+from ..sources import ingest
+from .base import FACT_TABLE, Stages, publish, tables_root
 
 FACT_PARTITIONS = ["sale_year", "sale_month"]
 
@@ -18,10 +20,11 @@ def ingest_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental, restartable load of the raw feed into the clean raw table R.
 
     Rows ingested after the persisted high-water mark are merged into the clean
-    table; rejected rows are quarantined with a reason.  Rerunning is a no-op.
+    table; rejected rows are quarantined with a reason.  Rerunning is a no-op.  Each raw path
+    has its own clean table, which a later session finds again in a lasting table folder.
     """
-    root = tables_root(spark) + "/ingest-" + tables.new_version()
     raw_path = f"{data_dir.rstrip('/')}/store_sku_daily.parquet"
+    root = f"{tables_root(spark)}/ingest-{hashlib.sha256(raw_path.encode()).hexdigest()[:16]}"
     ingest.ingest_incremental(spark, raw_path, root)
     return ingest.read_clean(spark, root)
 
@@ -29,8 +32,7 @@ def ingest_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_fact_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds and publishes the curated fact F, partitioned by date and sorted by store and SKU."""
     s = Stages(spark, data_dir)
-    f = publish(s.fact, "fact_sales_daily", FACT_PARTITIONS, ["store_id", "sku_id", "sale_date"],
-                "Curated daily store-SKU sales with store and SKU attributes")
+    f = publish(s.built_fact, FACT_TABLE, FACT_PARTITIONS, ["store_id", "sku_id", "sale_date"], s.fact_description)
     return f.select(*curate_ops.FACT_COLUMNS)
 
 

@@ -21,7 +21,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,13 @@ def read_commit(spark: SparkSession, root: str, name: str, c: Commit, schema=Non
     return reader.parquet(*c.paths).drop("version")
 
 
+def _compare_month(df: DataFrame, day: Column, compare) -> Column:
+    """The comparison of a row's year, and month if there is one, with those of a day."""
+    if {"sale_year", "sale_month"} <= set(df.columns):
+        return compare(F.col("sale_year") * 12 + F.col("sale_month"), F.year(day) * 12 + F.month(day))
+    return compare(F.col("sale_year"), F.year(day)) if "sale_year" in df.columns else F.lit(True)
+
+
 def read_table_range(spark: SparkSession, root: str, name: str, date_col: str = "sale_date",
                      start=None, end=None) -> DataFrame:
     """Reads a date-partitioned table over an inclusive date range.
@@ -161,13 +168,11 @@ def read_table_range(spark: SparkSession, root: str, name: str, date_col: str =
     if start is not None:
         s = F.lit(start).cast("date")
         cond = cond & (F.col(date_col) >= s)
-        if "sale_year" in df.columns:
-            cond = cond & (F.col("sale_year") >= F.year(s))
+        cond = cond & _compare_month(df, s, lambda part, bound: part >= bound)
     if end is not None:
         e = F.lit(end).cast("date")
         cond = cond & (F.col(date_col) <= e)
-        if "sale_year" in df.columns:
-            cond = cond & (F.col("sale_year") <= F.year(e))
+        cond = cond & _compare_month(df, e, lambda part, bound: part <= bound)
     return df.where(cond)
 
 
@@ -177,6 +182,26 @@ def create_like(df: DataFrame, root: str, name: str, partition_by: list | None =
     return write_table(df.limit(0), root, name, partition_by, None, description)
 
 
+# --- saved models ---------------------------------------------------------------------------
+
+
+def save_parts(spark: SparkSession, path: str, write) -> None:
+    """Saves a model of several parts: `write(folder)` fills a new folder, which then becomes the
+    current one.  A stop in between leaves the earlier model current and a retry free to start again."""
+    version = new_version()
+    folder = f"{path.rstrip('/')}/parts/{version}"
+    write(folder)
+    commit(spark, path, "model", version, [folder])
+
+
+def saved_parts(spark: SparkSession, path: str) -> str:
+    """The folder of the current model under `path`; without one this is an error."""
+    c = latest_commit(spark, path, "model")
+    if c is None:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return c.paths[0]
+
+
 # --- scoring runs ------------------------------------------------------------------------
 
 PREDICTIONS_TABLE = "global_predictions"
@@ -187,6 +212,13 @@ def write_predictions(df: DataFrame, root: str, run_id: str, name: str = PREDICT
     return append_version(df.withColumn("run_id", F.lit(run_id)), root, name, description=f"scoring run {run_id}")
 
 
+def latest_run(spark: SparkSession, root: str, name: str = PREDICTIONS_TABLE) -> str | None:
+    """The greatest run id stored, or None."""
+    if latest_commit(spark, root, name) is None:
+        return None
+    return read_table(spark, root, name).agg(F.max("run_id")).first()[0]
+
+
 def read_predictions(spark: SparkSession, root: str, run_id: str | None = None,
                      name: str = PREDICTIONS_TABLE) -> DataFrame:
     """Rows of one scoring run, or of every run when run_id is None."""

@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from demandcast.plans import selection_jobs
+from demandcast.plans.base import Stages
 from demandcast.sources import ingest, tables
 from demandcast.sources.schemas import RAW_SALES
 from demandcast.streaming import sales_stream
@@ -104,7 +106,6 @@ def test_create_like_gives_an_empty_table_with_the_schema(spark, tmp_path):
 
 def test_published_fact_is_reused_and_pruned(spark, sf0001, tmp_path):
     from demandcast.operators import evaluate
-    from demandcast.plans.base import Stages
     from demandcast.sources import tables as tb
     fresh = Stages(spark, sf0001)
     root = str(tmp_path / "pub")
@@ -140,3 +141,17 @@ def test_stream_totals_emit_updates_for_restated_days(spark, tmp_path):
     assert [(r.units, r.n_rows) for r in totals] == [(7, 1)]  # the restated figure, counted once
     updates = tables.read_table(spark, root, sales_stream.UPDATES_TABLE).orderBy("batch_id").collect()
     assert [u.units for u in updates] == [5, 7]
+
+
+def test_jobs_read_the_published_fact_of_the_same_input(spark, sf0001, tmp_path):
+    spark.conf.set("spark.demandcast.tables.dir", str(tmp_path))
+    try:
+        selection_jobs.curate_fact_sales_daily(spark, sf0001)
+        reused = Stages(spark, sf0001).fact
+        assert all(str(tmp_path) in file for file in reused.inputFiles())
+        assert dict(reused.dtypes)["sale_year"] == "bigint"
+        assert sorted(map(repr, reused.collect())) == sorted(map(repr, Stages(spark, sf0001).built_fact.collect()))
+        other = Stages(spark, sf0001.replace("sf0.001", "sf0.01")).fact
+        assert not any(str(tmp_path) in file for file in other.inputFiles())
+    finally:
+        spark.conf.unset("spark.demandcast.tables.dir")

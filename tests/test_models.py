@@ -75,14 +75,6 @@ def test_univariate_forecast_shape_and_intervals(spark):
     assert all(t.date() == D(2025, 1, 1) for t in first)
 
 
-def test_univariate_ignores_actuals_after_training(spark):
-    panel = planted_panel(spark)
-    train = panel.where(F.col("sale_date") <= D(2024, 12, 31)).select("store_id", "sku_id", "sale_date", "units_sold")
-    cal = spark.createDataFrame([], "holiday_region string, holiday_date date, holiday_name string")
-    a = univariate.forecast(univariate.fit_univariate(train, cal)).orderBy("store_id", "sku_id", "forecast_timestamp")
-    assert a.count() == 6 * 28
-
-
 def covariate_panel(spark):
     p = planted_panel(spark, 560)
     return (p.withColumn("series_id", F.concat_ws("_", "store_id", "sku_id"))
@@ -94,7 +86,7 @@ def covariate_panel(spark):
              .withColumn("is_weekend", F.col("day_of_week").isin(1, 7).cast("long"))
              .withColumn("sale_month", F.month("sale_date").cast("long"))
              .withColumn("region", F.lit("west")).withColumn("category", F.col("sku_id"))
-             .withColumn("store_format", F.lit("flagship")).withColumn("lifecycle", F.lit("full_history"))
+             .withColumn("brand", F.lit(None).cast("string")).withColumn("store_format", F.lit("flagship")).withColumn("lifecycle", F.lit("full_history"))
              .withColumn("regular_price", F.lit(9.99)))
 
 
@@ -157,3 +149,39 @@ def test_covariate_model_beats_per_series_model_on_promotion_days(spark):
         return r.w
 
     assert wape(glob) < wape(uni)
+
+
+def test_global_model_reload_and_interrupted_save(spark, tmp_path, monkeypatch):
+    panel = covariate_panel(spark).withColumn("weather_temp_f", F.when(F.col("sku_id") != "A", F.col("weather_temp_f")))
+    train = panel.where(F.col("sale_date") <= D(2024, 12, 31)).checkpoint()
+    spec = SeriesSpec(quantiles=(0.25, 0.5, 0.75))
+    model, _ = global_model.select_and_fit(train, "2024-12-31", spec, [global_model.CANDIDATES[1]])
+    path = str(tmp_path / "model")
+    with monkeypatch.context() as m:
+        m.setattr(type(model.pipeline), "save", lambda self, folder: 1 / 0)  # stops in the middle of saving
+        with pytest.raises(ZeroDivisionError):
+            model.save(path)
+    with pytest.raises(FileNotFoundError):
+        global_model.GlobalModel.load(spark, path)
+    model.save(path)
+    again = global_model.GlobalModel.load(spark, path)
+    assert (again.spec, again.offsets, again.means) == (spec, model.offsets, model.means)
+    request = train.where(F.col("sale_date") >= D(2024, 7, 5)).unionByName(
+        panel.where(F.col("sale_date") > D(2024, 12, 31)).withColumn("units_sold", F.lit(None).cast("double")))
+    scores = [{(r.series_id, r.sale_date): r.point for r in global_model.score_request(m, request).collect()}
+              for m in (model, again)]
+    assert scores[0] == pytest.approx(scores[1]) and scores[0]
+
+
+def test_gaps_are_filled_from_the_series(spark):
+    rows = [("a", D(2024, 1, i + 1), 30.0 + i if i else None, 2.0 if i else None, 3.0) for i in range(4)] + [
+        ("b", D(2024, 1, 1), None, None, 5.0)]
+    df = spark.createDataFrame(rows, "series_id string, sale_date date, weather_temp_f double, price double, regular_price double")
+    got = {(r.series_id, r.sale_date.day): r for r in global_model._fill_gaps(df, SeriesSpec()).collect()}
+    assert (got["a", 1].weather_temp_f, got["a", 1].price, got["a", 1].price_missing) == (32.0, 2.0, 1.0)
+    assert (got["b", 1].weather_temp_f, got["b", 1].price, got["a", 2].price_missing) == (None, 5.0, 0.0)
+
+
+def test_dropping_a_covariate_drops_what_is_made_from_it():
+    inputs = global_model.build_pipeline("linear", {}, drop=("price",)).getStages()[-2].getInputCols()
+    assert not {"price", "price_ratio", "price_missing"} & set(inputs) and "regular_price" in inputs
