@@ -35,6 +35,9 @@ COMMIT_SCHEMA = T.StructType([
 #: Timestamps of commit records keep their microseconds.
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+#: Description of the commit record that drops a table.
+DROPPED = "dropped"
+
 COMMIT_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("version", T.StringType())])
 
 
@@ -57,7 +60,7 @@ def _table_dir(root: str, name: str) -> str:
 
 
 def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
-    """The greatest committed version of a table, or None if it has never been written."""
+    """The greatest committed version of a table, or None if it was never written or is dropped."""
     commits_dir = f"{_table_dir(root, name)}/_commits"
     try:
         commits = spark.read.schema(COMMIT_READ_SCHEMA).options(**_TIMES).json(commits_dir)
@@ -66,7 +69,7 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    if not row:
+    if not row or row[0]["description"] == DROPPED:
         return None
     r = row[0]
     return Commit(r["version"], list(r["paths"]), r["high_water_mark"], r["description"], r["schema"])
@@ -182,6 +185,18 @@ def create_like(df: DataFrame, root: str, name: str, partition_by: list | None =
     return write_table(df.limit(0), root, name, partition_by, None, description)
 
 
+def drop_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Drops a table and returns whether there was one.
+
+    Readers no longer find it, and the next write starts a new table.  The files of its
+    versions stay, because a running job may still read them.
+    """
+    if latest_commit(spark, root, name) is None:
+        return False
+    commit(spark, root, name, new_version(), [], description=DROPPED)
+    return True
+
+
 # --- saved models ---------------------------------------------------------------------------
 
 

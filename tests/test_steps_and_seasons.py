@@ -93,3 +93,14 @@ def test_model_reports_by_hand(spark):
     assert len(best) == 1 and best[0].sku_id == "K1"
     worst = reports.worst_series(pair, "TFT", 1, min_volume=5).collect()
     assert [(r.sku_id, r.wape) for r in worst] == [("K2", 20.0)]
+
+
+def test_dropped_table_is_gone_until_it_is_written_again(spark, tmp_path):
+    root = str(tmp_path)
+    assert not tables.drop_table(spark, root, "t")
+    tables.write_table(spark.range(3), root, "t")
+    assert tables.drop_table(spark, root, "t") and not tables.drop_table(spark, root, "t")
+    with pytest.raises(FileNotFoundError):
+        tables.read_table(spark, root, "t")
+    tables.append_version(spark.range(5, 7), root, "t")
+    assert sorted(r.id for r in tables.read_table(spark, root, "t").collect()) == [5, 6]
