@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: (host, path, verdict)
@@ -26,14 +26,22 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 
-#: Invented site names of kinds that text corpora leave out: gambling, adult, pill, loan and link-farm sites.
-BLOCKED_SITES = """casino-gold best-casino online-casino poker-win win-big-jackpot free-slots sports-bets free-bets
-    betting-tips adult-video xxx-cams adult-x hot-porn sexy-dates cheap-pills buy-meds-cheap spam-links link-farm
-    spam-farm farm-of-links payday-loan-cash get-rich-quick replica-watches crack-keygen""".split()
-#: Invented names of ordinary sites.
-ALLOWED_SITES = """daily-news garden-blog encyclopedia university-library software-docs city-museum cooking hiking-forum
-    science-journal weather travel-notes village-school health-guide history books music-review sport-results government
-    radio theatre physics art-gallery parish-news chess-club""".split()
+#: Names, and words in names, of sites that text corpora leave out: gambling, adult, pill, loan, forgery and link-farm sites.
+BLOCKED_WORDS = """adult betting bets cams casino crack escort gambling jackpot keygen linkfarm lottery payday pills poker
+    porn replica roulette sex slots spam viagra warez xxx casino-gold best-casino online-casino poker-win win-big-jackpot
+    free-slots sports-bets free-bets betting-tips adult-video xxx-cams hot-porn sexy-dates cheap-pills buy-meds-cheap
+    spam-links link-farm spam-farm farm-of-links payday-loan-cash get-rich-quick replica-watches crack-keygen""".split()
+#: The same for ordinary sites.
+ALLOWED_WORDS = """art astronomy bakery birds books bridge camera castle chess church city clothes cooking council daily
+    dental essex farm forum garden government health hiking history hotel kitchen law library letters linguistics market
+    maths mother museum music news northern parish physics radio recipes school science software sport station theatre
+    train travel university village water weather writing daily-news garden-blog university-library software-docs
+    city-museum hiking-forum science-journal travel-notes village-school health-guide music-review sport-results
+    art-gallery parish-news chess-club encyclopedia""".split()
+#: How a word becomes a site name.  Both kinds share these parts, so that the model learns nothing from them.
+NAMES = ("{}", "best-{}", "{}-online", "online-{}", "my{}", "{}club", "{}-city", "free-{}", "the{}shop", "{}-{}", "online-{}-{}")
+#: Share of urls to block among those that no rule decides.
+BLOCKED_SHARE = 0.05
 #: Prefixes, endings and paths that both kinds share, so that the model learns nothing from them.
 PREFIXES = ("", "www.", "blog.", "m.", "shop.")
 ENDINGS = ("example", "example.com", "example.org", "example.net")
@@ -73,28 +81,40 @@ def with_features(urls: DataFrame, url: str = "url") -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled table that comes with the library: every site name with all shared prefixes and endings."""
-    rows = [(f"http://{prefix}{site}.{ending}{PATHS[(i + j + k) % len(PATHS)]}", blocked)
-            for sites, blocked in ((BLOCKED_SITES, 1.0), (ALLOWED_SITES, 0.0))
-            for i, site in enumerate(sites) for j, ending in enumerate(ENDINGS)
+    """The labelled table that comes with the library: every word in all kinds of site names."""
+    rows = [(f"http://{prefix}{name.format(word, words[i - 5])}.{ENDINGS[(i + j + k) % len(ENDINGS)]}{PATHS[(i + 2 * j + k) % len(PATHS)]}",
+             blocked)
+            for words, blocked in ((BLOCKED_WORDS, 1.0), (ALLOWED_WORDS, 0.0))
+            for i, word in enumerate(words) for j, name in enumerate(NAMES)
             for k, prefix in enumerate(PREFIXES)]
     return spark.createDataFrame(rows, "url string, blocked double")
 
 
 def train(labelled: DataFrame, features: int = 1 << 16) -> PipelineModel:
     """Fits the model on (url, blocked); the table should be small, since each pass reads it again."""
-    steps = [HashingTF(inputCol="_grams", outputCol="_counts", numFeatures=features, binary=True),
-             Normalizer(inputCol="_counts", outputCol="_features"),
-             LogisticRegression(featuresCol="_features", labelCol="blocked", regParam=0.001, maxIter=50)]
-    return Pipeline(stages=steps).fit(with_features(labelled).coalesce(1))
-
-
-def judge(urls: DataFrame, model: PipelineModel, url: str = "url", rules: tuple = RULES) -> DataFrame:
-    """Adds host, path, rule, verdict (allow or block) and block_probability."""
+    share = F.avg("blocked").over(Window.partitionBy())
+    rows = with_features(labelled.coalesce(1)).withColumn("_weight", F.when(F.col("blocked") == 1, 0.5 / share)
+                                                          .otherwise(0.5 / (1 - share)))
+    # Without standardisation the penalty falls on n-grams of single names, and shared ones carry the model.
+    steps = [HashingTF(inputCol="_grams", outputCol="_features", numFeatures=features, binary=True),
+             LogisticRegression(featuresCol="_features", labelCol="blocked", weightCol="_weight", regParam=1e-5,
+                                maxIter=100, standardization=False)]
+    return Pipeline(stages=steps).fit(rows)
+
+
+def judge(urls: DataFrame, model: PipelineModel, url: str = "url", rules: tuple = RULES,
+          blocked_share: float = BLOCKED_SHARE) -> DataFrame:
+    """Adds host, path, rule, verdict (allow or block) and block_probability.
+
+    Both kinds weigh the same in training, but only about `blocked_share` of the urls to judge are
+    bad, so the model's odds are weighed by that share: a name that tells nothing is allowed.
+    """
     scored = model.transform(with_features(urls, url))
-    probability = vector_to_array("probability")[1]
+    blocked, allowed = [p * share for p, share in zip(
+        (vector_to_array("probability")[1], vector_to_array("probability")[0]), (blocked_share, 1 - blocked_share))]
+    probability = blocked / (blocked + allowed)
     return (scored.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
             .withColumn("block_probability", probability)
             .withColumn("rule", F.col("_rule.rule"))
             .withColumn("verdict", F.coalesce("_rule.verdict", F.when(probability > 0.5, "block").otherwise("allow")))
-            .drop("_grams", "_counts", "_features", "rawPrediction", "probability", "prediction", "_rule"))
+            .drop("_grams", "_features", "rawPrediction", "probability", "prediction", "_rule"))

@@ -54,6 +54,19 @@ def test_url_rules_and_model(spark):
     assert (got[None].host, got["x"].path) == ("", "")
 
 
+def test_url_model_on_names_it_has_not_seen(spark):
+    # Invented site names; none of them is in the labelled table.
+    bad = ["royal-casino", "casinoking", "pokernight", "pornvideos", "adult-dating", "cheap-viagra-24", "slots-galore",
+           "payday-cash", "sexcams", "betting-expert"]
+    good = ["smith-joinery", "rivertown-parish", "old-castle-walks", "maths-lessons", "recipes-from-home", "bird-watching",
+            "thther", "ondrela", "farmers-market", "alpine-huts", "village-choir", "bookbinding"]
+    assert not any(f"{n}." in r.url for r in url_filter.labelled_urls(spark).collect() for n in bad + good)
+    urls = spark.createDataFrame([(f"https://{n}.example.org/en/{i}", n) for i, n in enumerate(bad + good)], "url string, name string")
+    judged = url_filter.judge(urls, url_filter.train(url_filter.labelled_urls(spark))).collect()
+    blocked = {r.name for r in judged if r.verdict == "block"}
+    assert not blocked & set(good) and len(blocked) >= 0.5 * len(bad), sorted((r.block_probability, r.name) for r in judged)
+
+
 def test_page_text(spark):
     # Invented page with parts around the article and unclosed tags.
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>"
