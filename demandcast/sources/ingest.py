@@ -92,7 +92,7 @@ CLEAN_TABLE = "sales_clean"
 
 
 def _missed(raw: DataFrame, spark: SparkSession, root: str, clean_table: str) -> DataFrame:
-    """Of rows stamped before the mark, those that no earlier load has seen and that change something.
+    """Of rows without a stamp after the mark, those that no earlier load has seen and that change something.
 
     Accepted rows count if they would replace the current row of their key or add one;
     rejected ones if they are not in quarantine yet.
@@ -107,11 +107,11 @@ def _missed(raw: DataFrame, spark: SparkSession, root: str, clean_table: str) ->
 
 
 def ingest_incremental(spark: SparkSession, raw_path: str, root: str,
-                       clean_table: str = CLEAN_TABLE, overlap_days: int = 30) -> dict:
-    """Loads the raw rows ingested after the persisted high-water mark into the clean table.
+                       clean_table: str = CLEAN_TABLE) -> dict:
+    """Loads the raw rows that no earlier load has seen into the clean table.
 
-    Rows can turn up with a stamp at or before the mark.  The last `overlap_days` before it are
-    therefore read again, and what earlier loads missed there is loaded too.
+    Rows ingested after the persisted high-water mark are new.  Files can also turn up late, with
+    stamps of any age or none, so all other rows are compared with what is loaded already.
 
     Only sale-year partitions touched by new rows are rewritten; the other
     partitions of the previous version are reused by reference.  The new
@@ -124,10 +124,9 @@ def ingest_incremental(spark: SparkSession, raw_path: str, root: str,
     hwm = prev.high_water_mark if prev else None
     new_raw = raw
     if hwm is not None:
-        mark = F.lit(hwm)
-        late = raw.where((F.col("ingested_at") <= mark) & (F.col("ingested_at") > mark - F.make_dt_interval(F.lit(overlap_days))))
-        new_raw = (raw.where(F.col("ingested_at") > mark).select(*CLEAN_COLUMNS)
-                   .unionByName(_missed(late, spark, root, clean_table)))
+        after_mark = F.coalesce(F.col("ingested_at") > F.lit(hwm), F.lit(False))
+        new_raw = (raw.where(after_mark).select(*CLEAN_COLUMNS)
+                   .unionByName(_missed(raw.where(~after_mark), spark, root, clean_table)))
     return merge_batch(spark, new_raw, root, clean_table)
 
 
@@ -154,8 +153,8 @@ def merge_batch(spark: SparkSession, new_raw: DataFrame, root: str, clean_table:
         return {"version": prev.version if prev else None,
                 "high_water_mark": prev.high_water_mark if prev else None, "touched_years": []}
     batch_hwm = stats["m"]
-    if prev is not None and prev.high_water_mark is not None and batch_hwm is not None:
-        batch_hwm = max(batch_hwm, prev.high_water_mark)
+    if prev is not None and prev.high_water_mark is not None:
+        batch_hwm = max(batch_hwm or prev.high_water_mark, prev.high_water_mark)
 
     accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull())

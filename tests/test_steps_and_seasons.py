@@ -56,6 +56,20 @@ def test_late_rows_with_old_stamps_are_loaded_and_reruns_write_nothing(spark, tm
     assert ingest.read_quarantine(spark, root).count() == 2
 
 
+def test_late_files_are_loaded_whatever_their_stamps(spark, tmp_path):
+    src, root = str(tmp_path / "raw"), str(tmp_path / "tables")
+    mark = dt.datetime(2024, 5, 20)
+    spark.createDataFrame([load(1, 5, mark)], RAW_SALES).write.parquet(src)
+    ingest.ingest_incremental(spark, src, root)
+    no_stamp = (*load(4, 9, mark)[:-1], None)
+    for late in ([load(2, 8, mark - dt.timedelta(days=400)), load(3, None, mark - dt.timedelta(days=90))], [no_stamp]):
+        spark.createDataFrame(late, RAW_SALES).write.mode("append").parquet(src)
+        version = ingest.ingest_incremental(spark, src, root)["version"]
+        assert ingest.ingest_incremental(spark, src, root)["version"] == version
+    assert sorted(r.units_sold for r in ingest.read_clean(spark, root).collect()) == [5, 8]
+    assert {r.reason for r in ingest.read_quarantine(spark, root).collect()} == {"null_units", "null_ingested_at"}
+
+
 def test_totals_catch_up_after_a_stop_between_writes(spark, tmp_path):
     root = str(tmp_path)
     skus = spark.createDataFrame([("K1", "Snacks")], "sku_id string, category string")
