@@ -7,7 +7,8 @@ role), or in a heading.  It is trained on the blocks of the small labelled pages
 Scripts, styles, forms and other parts without running text never become blocks.
 
 Defined cases: null and empty pages, and pages without main text, give an empty text.
-Unclosed tags end where their parent ends, and a paragraph ends where the next block begins.
+Unclosed tags end where their parent ends, a paragraph ends where the next block begins, and the
+head of a page at the first tag or text that can't stand in it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body dd details div d
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT_TAGS = frozenset("""audio button canvas datalist form head iframe math noscript object option script select style
     svg template textarea title video""".split())
+#: What the head of a page can hold; anything else ends it, with or without </head>.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 EDGE_TAGS = frozenset("nav footer aside menu dialog".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that mark parts around the main text.
@@ -95,6 +98,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (tag not in HEAD_TAGS and self.state()[0] == "head"):
+            self.close_tag("head", frozenset())
         if tag in BLOCK_TAGS:
             self.end_block()
             self.close_tag("p", BLOCK_TAGS)
@@ -122,6 +127,8 @@ class _Blocks(HTMLParser):
         self.close_tag(tag, frozenset())
 
     def handle_data(self, data):
+        if self.state()[0] == "head" and not data.isspace():
+            self.close_tag("head", frozenset())
         state = self.state()
         if not state[1]:
             self.parts.append(data)

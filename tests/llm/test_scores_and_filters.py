@@ -78,6 +78,16 @@ def test_page_text(spark):
         1: ("Fish & chips\nOne two three\nYes.", 31), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><div>", "<div>", "<span></span>", "<noscript><p>Off</noscript><body>"])
+def test_page_without_end_of_head(start):
+    # Invented page; HTML allows to leave out </head> and <body>.
+    page = (f"<!doctype html><html><head><meta charset=utf-8><title>Title</title><style>p {{}}</style>\n{start}<article>"
+            "<h1>Fish</h1><p>The boats came back to the harbour before the storm, and all of them were full.</p><p>It rained.</article>"
+            "<footer>Copyright by the harbour office. All rights reserved.</footer>")
+    assert html_extract.main_text(page, html_extract.train()) == (
+        "Fish\nThe boats came back to the harbour before the storm, and all of them were full.\nIt rained.")
+
+
 def katz_by_hand(texts):
     """A function that scores a text, from plain dictionaries."""
     words, pairs, before = Counter(), Counter(), Counter()
