@@ -1,13 +1,19 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
 Each rule rejects a document whose statistic (share of symbols, of repeated lines, of
-repeated word windows) lies above a cutoff.  Cutoffs are learned per stratum from
-labelled documents: from the loosest cutoff on, a tighter one is taken while an exact
-binomial test shows that it rejects less than the allowed share of good documents.  The
-tests of one rule run in a fixed order and stop at the first that fails, so they need no
-correction among themselves; the error level is divided by the number of strata and rules,
-and the allowed share by the number of rules.  With probability 1 - `error` every stratum
-thus loses at most `max_false_rejection` of its good documents to the learned rules.
+repeated word windows) lies above a cutoff.  The cutoffs of all rules are learned together, per
+stratum, from labelled documents: a combination may be used if an exact binomial test shows
+that its rules together reject less than the allowed share of good documents.  Of these, the one
+that rejects most labelled bad documents is taken, then the tightest.
+
+What a combination rejects, all tighter ones reject too.  Along one fixed path of ever tighter
+combinations, only the first that rejects too much can thus be the first to pass wrongly, and the
+path needs no correction for its length.  It gets most of a stratum's error level, so that few
+labels suffice, and tightens the symbols first, which running text hardly has.  Off the path, the
+loosest combinations that reject too much are at most as many as can lie side by side without
+one being tighter than another; the rest of the level is divided by that number.  With
+probability 1 - `error` every stratum loses at most `max_false_rejection` of its good documents
+to the learned rules.
 
 Defined cases: a null or empty text has no words and fails the base rule; a stratum with
 too few labelled documents gets no cutoffs and rejects nothing beyond the base rule; an
@@ -19,7 +25,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import whole_text, words
@@ -27,6 +34,8 @@ from .text import whole_text, words
 STRATA = ("en", "de", "fr", "es")
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05)
 RULES = ("symbol_share", "dup_line_share", "repeat_share")
+#: Part of the error level for the path of combinations that is tested first.
+PATH_LEVEL = 0.9
 
 
 def _lines_with_a_word(text: Column) -> Column:
@@ -106,6 +115,12 @@ def stratum_of(column: str, strata: tuple = STRATA) -> Column:
     return F.when(F.col(column).isin(*strata), F.col(column)).otherwise("other")
 
 
+def cutoff_path() -> tuple:
+    """Indices of ever tighter combinations: the first rule step by step, then the others in turn."""
+    steps = [0] * len(CUTOFFS) + [rule for _ in CUTOFFS for rule in range(1, len(RULES))]
+    return tuple(np.cumsum(np.eye(len(RULES), dtype=int)[steps], axis=0).T)
+
+
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", strata: tuple = STRATA,
                   max_false_rejection: float = 0.03, error: float = 0.05) -> DataFrame:
     """One row per stratum with a cutoff for each rule (null: the rule stays off).
@@ -114,22 +129,37 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang",
     (1 good).  The result has at most len(strata) + 1 rows.  Documents that the base rule
     rejects anyway don't count, since the learned rules never judge them.
     """
-    good = labels.groupBy("doc_id").agg(F.max("quality").alias("_quality")).where("_quality = 1 and doc_id is not null")
-    held_out = (measured.where(~F.col("base_failed"))
-                .select("doc_id", stratum_of(stratum, strata).alias("stratum"), *RULES)
-                .join(good, "doc_id", "left_semi"))
-    tests = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("i"), F.lit(cutoff).alias("cutoff"),
-                                         (F.col(rule) > cutoff).cast("long").alias("rejected"))
-                                for rule in RULES for i, cutoff in enumerate(CUTOFFS)])).alias("t")
-    counts = (held_out.select("stratum", tests).groupBy("stratum", "t.rule", "t.i", "t.cutoff")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("t.rejected").alias("k")))
-    share, level = max_false_rejection / len(RULES), error / ((len(strata) + 1) * len(RULES))
-    passed = F.when(F.col("k") < share * F.col("n"), binomial_tail(F.col("n"), F.col("k"), share) <= level)
-    in_order = Window.partitionBy("stratum", "rule").orderBy("i")
-    valid = (counts.withColumn("failed", F.max((~F.coalesce(passed, F.lit(False))).cast("int")).over(in_order))
-             .where("failed = 0"))
-    tightest = [F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"max_{rule}") for rule in RULES]
-    return valid.groupBy("stratum").agg(*tightest)
+    spark = measured.sparkSession
+    labelled = labels.where("doc_id is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    # For each rule, how many of the cutoffs, from the loosest on, a document stays below.
+    passed = [reduce(lambda a, b: a + b, [(F.col(rule) <= c).cast("int") for c in CUTOFFS]).alias(rule) for rule in RULES]
+    found = (measured.where(~F.col("base_failed")).select("doc_id", stratum_of(stratum, strata).alias("stratum"), *passed)
+             .join(labelled.where("good is not null"), "doc_id")
+             .groupBy("stratum", "good", *RULES).count().collect())  # bounded by the numbers of strata and cutoffs
+    shape = (len(CUTOFFS) + 1,) * len(RULES)  # index 0: the rule is off
+    lost: dict = {}  # by stratum: bad and good documents, and how many of each every combination rejects
+    for row in found:
+        lost.setdefault(row["stratum"], np.zeros((2, *shape), np.int64))[(int(row["good"]), *[row[r] for r in RULES])] += row["count"]
+    for name, kept in lost.items():
+        for axis in range(1, kept.ndim):
+            kept = np.flip(np.cumsum(np.flip(kept, axis), axis), axis)
+        lost[name] = kept[(slice(None), *[slice(1)] * len(RULES))] - kept, int(kept[(1, *[0] * len(RULES))])
+
+    tests = {(n, int(k)) for rejected, n in lost.values() for k in np.unique(rejected[1]) if k < max_false_rejection * n}
+    tails = {(r["n"], r["k"]): r["tail"] for r in spark.createDataFrame(sorted(tests), "n bigint, k bigint").select(
+        "n", "k", binomial_tail(F.col("n"), F.col("k"), max_false_rejection).alias("tail")).collect()}
+    tightness = np.indices(shape).sum(axis=0)
+    level = error / (len(strata) + 1)
+    levels = np.full(shape, (1 - PATH_LEVEL) * level / np.bincount(tightness.ravel()).max())
+    levels[cutoff_path()] = PATH_LEVEL * level
+    rows = []
+    for name, (rejected, n) in lost.items():
+        tail = np.vectorize(lambda k: tails.get((n, k), 1.0), otypes=[float])(rejected[1])
+        allowed = np.argwhere(tail <= levels).tolist()
+        if allowed:
+            best = max(allowed, key=lambda at: (rejected[(0, *at)], tightness[tuple(at)], -rejected[(1, *at)], at))
+            rows.append((name, *[CUTOFFS[i - 1] if i else None for i in best]))
+    return spark.createDataFrame(rows, "stratum string, " + ", ".join(f"max_{rule} double" for rule in RULES))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang",

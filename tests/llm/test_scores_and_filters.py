@@ -44,6 +44,16 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert quality_rules.apply_cutoffs(measured, quality_rules.learn_cutoffs(measured, labels.limit(0))).where("kept").count() == 3040
 
 
+def test_cutoffs_from_few_labels(spark):
+    # Made-up shares: 160 good documents are enough, and good ones with repeated lines don't loosen the limit on symbols.
+    rows = [(i, "de", False, 0.08 if i >= 160 else 0.0, 0.9 if 0 < i < 20 else 0.0, 0.0) for i in range(200)]
+    measured = spark.createDataFrame(rows, "doc_id bigint, lang string, base_failed boolean, symbol_share double, "
+                                           "dup_line_share double, repeat_share double")
+    labels = measured.select("doc_id", (F.col("doc_id") < 160).cast("int").alias("quality"))
+    kept = quality_rules.apply_cutoffs(measured, quality_rules.learn_cutoffs(measured, labels)).where("kept")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(160))
+
+
 def test_url_rules_and_model(spark):
     rows = ["http://www.Example.com/en/1", "http://a.example.com/en/1", "http://example.com", "https://x.net/es/", "x",
             None, "http://net/fr/2?a=/en/", "http://online-poker-casino.example.org/en/9", "http://village-news.example.org/en/9"]
