@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is written as Parquet and read
 again as the next stage's documents.  All stages but the last keep the columns of the input.
+
+The order of the mixture is that of its files and of the rows in them.  Spark deals files out by size
+when it reads them, so whatever follows the mixture sorts them back.
 """
 
 from __future__ import annotations
@@ -14,6 +17,14 @@ from demandcast.llm.text import read_corpus
 from demandcast.session import checkpoint_root, run_folder
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """Rows of a Parquet table in the order in which they were written."""
+    file = F.col("_metadata.file_name")
+    # Part numbers have five digits or more, so that names alone don't sort.
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    return docs.orderBy(part, file, F.col("_metadata.row_index"))
+
+
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     checkpoint_root(spark)
@@ -39,8 +50,8 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encodes every text; `ids` takes the place of the text."""
-    return bpe.encode(docs, bpe.read_ranks())
+    """Encodes every text in the order of the mixture; `ids` takes the place of the text."""
+    return bpe.encode(in_file_order(docs), bpe.read_ranks())
 
 
 STAGES = [
@@ -53,10 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies all stages to `documents` and returns the last one's table."""
+    """Applies all stages to `documents` and returns the last one's table, in the order of the mixture."""
     folder = run_folder(spark, "corpus")
     docs = read_corpus(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    return in_file_order(docs)
