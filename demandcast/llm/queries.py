@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, run_folder
-from . import (bpe, exact_dedup, html_extract, line_dedup, lm_score, quality_model, quality_rules, simhash, source_mix,
-               url_filter)
+from . import (bpe, contamination, exact_dedup, html_extract, line_dedup, lm_score, quality_model, quality_rules, simhash,
+               source_mix, token_alignment, url_filter, whitening)
 from .text import read_corpus
 
 
@@ -68,3 +68,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under a bigram model of the documents that are not held out."""
     return lm_score.score_documents(read_corpus(spark, data_dir, "documents"), run_folder(spark, "katz"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return token_alignment.alignment_digests(read_corpus(spark, data_dir, "documents"), token_alignment.read_tokenizers())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whitened_components(read_corpus(spark, data_dir, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, how many of their words, and of which items."""
+    found = contamination.find_items(read_corpus(spark, data_dir, "documents").select("doc_id", "text"),
+                                     read_corpus(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
