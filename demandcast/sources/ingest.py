@@ -11,6 +11,8 @@ the key, and the result does not depend on file or row order.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,106 +93,111 @@ def quarantine(raw: DataFrame) -> DataFrame:
 CLEAN_TABLE = "sales_clean"
 
 
-def _missed(raw: DataFrame, spark: SparkSession, root: str, clean_table: str) -> DataFrame:
-    """Of rows without a stamp after the mark, those that no earlier load has seen and that change something.
+FILES = "path string, length bigint, modificationTime timestamp"
 
-    Accepted rows count if they would replace the current row of their key or add one;
-    rejected ones if they are not in quarantine yet.
-    """
-    accepted, rejected = split_rejected(raw)
-    current = read_clean(spark, root, clean_table).select(*KEY, _preference().alias("_current"))
-    better = (latest_per_key(accepted).withColumn("_new", _preference()).join(current, KEY, "left")
-              .where(F.col("_current").isNull() | (F.col("_new") > F.col("_current"))).select(*CLEAN_COLUMNS))
-    known = read_quarantine(spark, root, clean_table)
-    rejected = rejected.select(*CLEAN_COLUMNS)
-    return better.unionByName(rejected if known is None else rejected.subtract(known.select(*CLEAN_COLUMNS)))
-
-
-def ingest_incremental(spark: SparkSession, raw_path: str, root: str,
-                       clean_table: str = CLEAN_TABLE) -> dict:
-    """Loads the raw rows that no earlier load has seen into the clean table.
-
-    Rows ingested after the persisted high-water mark are new.  Files can also turn up late, with
-    stamps of any age or none, so all other rows are compared with what is loaded already.
-
-    Only sale-year partitions touched by new rows are rewritten; the other
-    partitions of the previous version are reused by reference.  The new
-    version and its high-water mark are published by a single commit record,
-    so a run that stops half-way leaves no trace and the next run repeats it:
-    no duplicates and no gaps.  Rerunning with no new rows changes nothing.
+
+def unseen_files(spark: SparkSession, raw_path: str, root: str, clean_table: str = CLEAN_TABLE) -> DataFrame:
+    """Files under `raw_path` that no committed load has read, or that have changed since; no file is opened."""
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw_path)
+              .select("path", "length", "modificationTime"))
+    versions = _committed_with(spark, root, clean_table, FILES_MARK)
+    if not versions:
+        return listed
+    seen = spark.read.schema(FILES).parquet(*[_side_path(root, clean_table, "files", v) for v in versions])
+    return listed.join(seen, ["path", "length", "modificationTime"], "left_anti")
+
+
+def ingest_incremental(spark: SparkSession, raw_path: str, root: str, clean_table: str = CLEAN_TABLE) -> dict:
+    """Loads the raw files that no earlier load has read into the clean table.
+
+    What counts is the record of loaded files, so that late files are found whatever the stamps of
+    their rows, and a run without new files reads no sales.  Only months with new rows are written again; the others
+    are reused by reference.  One commit record publishes the new version, its rejected rows and
+    the files it has read, so a run that stops half-way leaves no trace and the next run repeats it.
     """
-    raw = read_raw_sales(spark, raw_path)
+    files = unseen_files(spark, raw_path, root, clean_table).collect()  # names only
     prev = tables.latest_commit(spark, root, clean_table)
-    hwm = prev.high_water_mark if prev else None
-    new_raw = raw
-    if hwm is not None:
-        after_mark = F.coalesce(F.col("ingested_at") > F.lit(hwm), F.lit(False))
-        new_raw = (raw.where(after_mark).select(*CLEAN_COLUMNS)
-                   .unionByName(_missed(raw.where(~after_mark), spark, root, clean_table)))
-    return merge_batch(spark, new_raw, root, clean_table)
+    if not files and prev is not None:
+        return {"version": prev.version, "high_water_mark": prev.high_water_mark, "touched_months": []}
+    if prev is None:
+        new_raw = read_raw_sales(spark, raw_path)
+    else:
+        new_raw = read_raw_sales(spark, *[f["path"] for f in files])
+    return merge_batch(spark, new_raw, root, clean_table, files=spark.createDataFrame(files, FILES))
 
 
 def merge_batch(spark: SparkSession, new_raw: DataFrame, root: str, clean_table: str = CLEAN_TABLE,
-                batch_tag: str | None = None) -> dict:
+                batch_tag: str | None = None, files: DataFrame | None = None) -> dict:
     """Upserts raw rows into the clean table by key, keeping the preferred row per key.
 
     `batch_tag` names the input batch; when the latest commit already carries
     it (a replay after a stop between commit and acknowledgement) nothing is
-    written, so each batch lands exactly once.
+    written, so each batch lands exactly once.  `files` names the files of the batch for the record.
     """
     prev = tables.latest_commit(spark, root, clean_table)
+    unchanged = {"version": prev.version if prev else None,
+                 "high_water_mark": prev.high_water_mark if prev else None, "touched_months": []}
     if batch_tag is not None and prev is not None and prev.description and \
             prev.description.split("|")[-1] == batch_tag:
-        return {"version": prev.version, "high_water_mark": prev.high_water_mark, "touched_years": []}
-    # One pass over the new rows gives the high-water mark, the touched sale years
-    # (a handful of values) and whether anything is rejected.
+        return unchanged
+    # One pass over the new rows gives the high-water mark, the touched months
+    # (a few dozen values) and whether anything is rejected.
     tagged = normalize_keys(new_raw).withColumn("reason", reject_reason())
+    month = F.year("sale_date") * 100 + F.month("sale_date")
     stats = tagged.agg(
         F.max("ingested_at").alias("m"), F.count(F.lit(1)).alias("n"),
-        F.collect_set(F.when(F.col("reason").isNull(), F.year("sale_date"))).alias("years"),
+        F.collect_set(F.when(F.col("reason").isNull(), month)).alias("months"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected")).first()
-    if not stats["n"]:
-        return {"version": prev.version if prev else None,
-                "high_water_mark": prev.high_water_mark if prev else None, "touched_years": []}
-    batch_hwm = stats["m"]
-    if prev is not None and prev.high_water_mark is not None:
-        batch_hwm = max(batch_hwm or prev.high_water_mark, prev.high_water_mark)
-
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
-    touched_years = sorted(stats["years"])
-    version = tables.new_version()
-    if prev is None:
-        merged = latest_per_key(accepted).withColumn("sale_year", F.year("sale_date"))
-        kept_paths = []
-    else:
-        old = tables.read_commit(spark, root, clean_table, prev)
-        old_touched = old.where(F.col("sale_year").isin(touched_years)).select(*CLEAN_COLUMNS)
-        merged = latest_per_key(old_touched.unionByName(accepted.select(*CLEAN_COLUMNS))) \
-            .withColumn("sale_year", F.year("sale_date"))
-        kept_paths = [p for p in prev.paths
-                      if not any(p.endswith(f"sale_year={y}") for y in touched_years)]
-    new_paths = []
-    if touched_years:
-        data_root = tables.write_data(merged, root, clean_table, version, partition_by=["sale_year"],
+    if not stats["n"] and files is None:
+        return unchanged
+    marks = [m for m in (stats["m"], prev.high_water_mark if prev else None) if m is not None]
+    high_water_mark = max(marks, default=None)
+
+    accepted = tagged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    touched = sorted(stats["months"])
+    folders = [f"sale_year={m // 100}/sale_month={m % 100}" for m in touched]
+    old_paths = prev.paths if prev else []
+    replaced = [p for p in old_paths if p.endswith(tuple(folders))] if folders else []
+    if replaced:
+        old = tables.read_commit(spark, root, clean_table, replace(prev, paths=replaced))
+        accepted = accepted.unionByName(old.select(*CLEAN_COLUMNS))
+    merged = latest_per_key(accepted).withColumn("sale_year", F.year("sale_date")) \
+        .withColumn("sale_month", F.month("sale_date"))
+    version, new_paths = tables.new_version(), []
+    if touched:
+        data_root = tables.write_data(merged, root, clean_table, version, partition_by=["sale_year", "sale_month"],
                                       sort_by=["store_id", "sku_id", "sale_date"])
-        new_paths = [f"{data_root}/sale_year={y}" for y in touched_years]
-    # Rejected rows go next to the version they belong to and become visible with
-    # the same commit record, so a stop between the two writes cannot duplicate them.
-    has_rejects = stats["n_rejected"] > 0
-    if has_rejects:
-        rejected.write.mode("errorifexists").parquet(_quarantine_path(root, clean_table, version))
-    mark = QUARANTINE_MARK if has_rejects else ""
-    tables.commit(spark, root, clean_table, version, kept_paths + new_paths, batch_hwm,
-                  description=f"{mark}|{batch_tag or ''}")
-    return {"version": version, "high_water_mark": batch_hwm, "touched_years": touched_years}
+        new_paths = [f"{data_root}/{folder}" for folder in folders]
+    # Rejected rows and names of files go next to the version they belong to and become visible with
+    # the same commit record, so a stop between the writes cannot duplicate them.
+    marks = []
+    if stats["n_rejected"]:
+        tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
+            _side_path(root, clean_table, "quarantine", version))
+        marks.append(QUARANTINE_MARK)
+    if files is not None:
+        files.write.mode("errorifexists").parquet(_side_path(root, clean_table, "files", version))
+        marks.append(FILES_MARK)
+    kept = [p for p in old_paths if p not in replaced]
+    tables.commit(spark, root, clean_table, version, kept + new_paths, high_water_mark,
+                  description=f"{' '.join(marks)}|{batch_tag or ''}", schema=merged.schema)
+    return {"version": version, "high_water_mark": high_water_mark, "touched_months": touched}
 
 
 QUARANTINE_MARK = "with_quarantine"
+FILES_MARK = "with_files"
 
 
-def _quarantine_path(root: str, clean_table: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{clean_table}/quarantine/version={version}"
+def _side_path(root: str, clean_table: str, kind: str, version: str) -> str:
+    return f"{root.rstrip('/')}/{clean_table}/{kind}/version={version}"
+
+
+def _committed_with(spark: SparkSession, root: str, clean_table: str, mark: str) -> list:
+    """Committed versions whose description carries a mark."""
+    if tables.latest_commit(spark, root, clean_table) is None:
+        return []
+    commits = spark.read.schema(tables.COMMIT_READ_SCHEMA).json(f"{root.rstrip('/')}/{clean_table}/_commits")
+    return [r[0] for r in commits.where(F.col("description").contains(mark)).select("version").collect()]
 
 
 def read_clean(spark: SparkSession, root: str, clean_table: str = CLEAN_TABLE) -> DataFrame:
@@ -199,9 +206,7 @@ def read_clean(spark: SparkSession, root: str, clean_table: str = CLEAN_TABLE) -
 
 def read_quarantine(spark: SparkSession, root: str, clean_table: str = CLEAN_TABLE) -> DataFrame | None:
     """Every quarantined row of every committed load, with its reason."""
-    commits = spark.read.schema(tables.COMMIT_READ_SCHEMA).json(f"{root.rstrip('/')}/{clean_table}/_commits")
-    versions = [r[0] for r in commits.where(F.col("description").startswith(QUARANTINE_MARK))
-                .select("version").collect()]
+    versions = _committed_with(spark, root, clean_table, QUARANTINE_MARK)
     if not versions:
         return None
-    return spark.read.parquet(*[_quarantine_path(root, clean_table, v) for v in versions])
+    return spark.read.parquet(*[_side_path(root, clean_table, "quarantine", v) for v in versions])

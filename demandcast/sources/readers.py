@@ -22,9 +22,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Raw daily store-SKU sales from a file or a (year-partitioned) folder of Parquet files."""
-    return spark.read.schema(TABLE_SCHEMAS["store_sku_daily"]).parquet(path)
+def read_raw_sales(spark: SparkSession, *paths: str) -> DataFrame:
+    """Raw daily store-SKU sales from files or (year-partitioned) folders of Parquet files."""
+    return spark.read.schema(TABLE_SCHEMAS["store_sku_daily"]).parquet(*paths)
 
 
 class Inputs:

@@ -31,6 +31,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("high_water_mark", T.TimestampType()),
     T.StructField("description", T.StringType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("partition_by", T.ArrayType(T.StringType())),
 ])
 #: Timestamps of commit records keep their microseconds.
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -48,6 +49,7 @@ class Commit:
     high_water_mark: object
     description: str | None
     schema: str | None = None
+    partition_by: list | None = None
 
 
 def new_version() -> str:
@@ -59,11 +61,16 @@ def _table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
-    """The greatest committed version of a table, or None if it was never written or is dropped."""
+def latest_commit(spark: SparkSession, root: str, name: str, version: str | None = None) -> Commit | None:
+    """The greatest committed version of a table, or None if it was never written or is dropped.
+
+    `version` names an earlier version instead.
+    """
     commits_dir = f"{_table_dir(root, name)}/_commits"
     try:
         commits = spark.read.schema(COMMIT_READ_SCHEMA).options(**_TIMES).json(commits_dir)
+        if version is not None:
+            commits = commits.where(F.col("version") == version)
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
     except Exception as exc:  # no commit folder yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -72,18 +79,20 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
     if not row or row[0]["description"] == DROPPED:
         return None
     r = row[0]
-    return Commit(r["version"], list(r["paths"]), r["high_water_mark"], r["description"], r["schema"])
+    return Commit(r["version"], list(r["paths"]), r["high_water_mark"], r["description"], r["schema"],
+                  r["partition_by"])
 
 
 def commit(spark: SparkSession, root: str, name: str, version: str, paths: list,
-           high_water_mark=None, description: str | None = None, schema: T.StructType | None = None) -> None:
+           high_water_mark=None, description: str | None = None, schema: T.StructType | None = None,
+           partition_by: list | None = None) -> None:
     """Publishes a version by writing its one-file commit record.
 
     With a schema the table reads back with the types it was written with, partition
     columns included, also while it is empty.
     """
     rec = spark.createDataFrame(
-        [(paths, None, high_water_mark, description, schema.json() if schema else None)], COMMIT_SCHEMA
+        [(paths, None, high_water_mark, description, schema.json() if schema else None, partition_by)], COMMIT_SCHEMA
     ).withColumn("committed_at", F.current_timestamp())
     rec.coalesce(1).write.mode("errorifexists").options(**_TIMES).json(
         f"{_table_dir(root, name)}/_commits/version={version}")
@@ -120,17 +129,23 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list | None =
     spark = df.sparkSession
     version = new_version()
     path = write_data(df, root, name, version, partition_by, sort_by, num_partitions)
-    commit(spark, root, name, version, [path], high_water_mark, description, df.schema)
+    commit(spark, root, name, version, [path], high_water_mark, description, df.schema, partition_by)
     return version
 
 
-def append_version(df: DataFrame, root: str, name: str, description: str | None = None) -> str:
-    """Adds rows as a new version that keeps every earlier version's folders (an append)."""
+def append_version(df: DataFrame, root: str, name: str, description: str | None = None,
+                   partition_by: list | None = None, sort_by: list | None = None) -> str:
+    """Adds rows as a new version that keeps every earlier version's folders (an append).
+
+    The rows are partitioned like those that are there; `partition_by` counts for a new table.
+    """
     spark = df.sparkSession
     prev = latest_commit(spark, root, name)
+    if prev is not None:
+        partition_by = prev.partition_by
     version = new_version()
-    path = write_data(df, root, name, version)
-    commit(spark, root, name, version, (prev.paths if prev else []) + [path], None, description, df.schema)
+    path = write_data(df, root, name, version, partition_by, sort_by)
+    commit(spark, root, name, version, (prev.paths if prev else []) + [path], None, description, df.schema, partition_by)
     return version
 
 
@@ -147,6 +162,8 @@ def read_commit(spark: SparkSession, root: str, name: str, c: Commit, schema=Non
     reader = spark.read.option("basePath", base)
     if schema is None and c.schema is not None:
         schema = T.StructType.fromJson(json.loads(c.schema))
+    if not c.paths:
+        return spark.createDataFrame([], schema)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*c.paths).drop("version")
@@ -223,8 +240,9 @@ PREDICTIONS_TABLE = "global_predictions"
 
 
 def write_predictions(df: DataFrame, root: str, run_id: str, name: str = PREDICTIONS_TABLE) -> str:
-    """Stores one scoring run next to the earlier ones (each run is its own committed folder)."""
-    return append_version(df.withColumn("run_id", F.lit(run_id)), root, name, description=f"scoring run {run_id}")
+    """Stores one scoring run next to the earlier ones, in a folder of its own."""
+    return append_version(df.withColumn("run_id", F.lit(run_id)), root, name, description=f"scoring run {run_id}",
+                          partition_by=["run_id"])
 
 
 def latest_run(spark: SparkSession, root: str, name: str = PREDICTIONS_TABLE) -> str | None:

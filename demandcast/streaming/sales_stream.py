@@ -23,13 +23,16 @@ TOTALS_TABLE = "daily_category_totals"
 UPDATES_TABLE = "daily_category_total_updates"
 
 
-def raw_stream(spark: SparkSession, source_dir: str, file_glob: str = "store_sku_daily*.parquet",
-               max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw sales files arriving in `source_dir`, read with the declared schema."""
+def raw_stream(spark: SparkSession, source_dir: str, pattern: str = "store_sku_daily*.parquet",
+               max_files_per_trigger: int = 1000) -> DataFrame:
+    """Raw sales arriving in `source_dir`, read with the declared schema.
+
+    What matches the pattern may be a file or a folder of part files.  A batch takes many files, because
+    each one writes the months it touches again.
+    """
     return (spark.readStream.schema(RAW_SALES)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+            .parquet(f"{source_dir.rstrip('/')}/{pattern}"))
 
 
 def daily_category_totals(clean: DataFrame, sku_dim: DataFrame) -> DataFrame:
