@@ -2,14 +2,14 @@
 
 import pytest
 
-from demandcast.plans import (analytics_jobs, baseline_jobs, evaluation_jobs, preprocess_jobs,
+from demandcast.plans import (analytics_jobs, baseline_jobs, evaluation_jobs, planning_jobs, preprocess_jobs,
                               selection_jobs)
 from demandcast.plans.reference_sql import available, reference_sql
 from demandcast.streaming import sales_stream
 
 import oracle
 
-MODULES = [analytics_jobs, evaluation_jobs, selection_jobs, preprocess_jobs, baseline_jobs, sales_stream]
+MODULES = [analytics_jobs, evaluation_jobs, selection_jobs, preprocess_jobs, baseline_jobs, planning_jobs, sales_stream]
 
 
 def job(name):
