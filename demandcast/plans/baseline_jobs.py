@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import series_id
 from ..functions.metrics import pct_ratio
-from ..operators import baselines, preprocess
+from ..operators import backtest, baselines, preprocess
+from ..session import checkpoint_root
 from .base import Stages
 from .selection_jobs import univariate_training_frame
 
@@ -59,3 +61,19 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, first_origin: st
         F.sum(F.abs(F.col("forecast") - F.col("units_sold"))).alias("_e"))
     return g.select("origin", "category", "n", F.col("total_actual").cast("long").alias("total_actual"),
                     pct_ratio(F.col("_e"), F.col("total_actual")).alias("weighted_mape_pct"))
+
+
+COVARIATES = ("category", "promo_flag", "price", "regular_price", "weather_temp_f", "is_holiday")
+
+
+def backtest_per_series_models(spark: SparkSession, data_dir: str, first_origin: str = "2024-02-01",
+                               last_origin: str = "2024-12-01") -> DataFrame:
+    """Per-series ARIMA ('ARIMA') and global covariate model ('TFT'), fitted anew at monthly origins and scored on
+    the same 28 days as the moving-average backtest."""
+    s = Stages(spark, data_dir)
+    checkpoint_root(spark)
+    train = univariate_training_frame(s, extra=COVARIATES).withColumn(
+        "series_id", series_id(F.col("store_id"), F.col("sku_id"))).checkpoint()
+    targets = backtest.scored_rows(train, first_origin, last_origin).checkpoint()
+    return backtest.backtest(targets, {"ARIMA": backtest.per_series_forecasts(train, targets, s.holidays),
+                                       "TFT": backtest.global_forecasts(train, targets)})
