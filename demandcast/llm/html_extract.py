@@ -3,7 +3,8 @@
 A page is cut into blocks at block-level tags.  The tree sees each block's number of words and
 link density, those of the blocks before and after it, and where it stands: in an article, in a
 part that pages reserve for menus, notices, adverts or comments (known by tag, class, id or
-role), or in a heading.  It is trained on the blocks of the small labelled pages below.
+role), or in a heading.  It is trained on the blocks of the labelled pages below.  A lone
+link between paragraphs is thus main text, and one among other links is not.
 Scripts, styles, forms and other parts without running text never become blocks.
 
 Defined cases: null and empty pages, and pages without main text, give an empty text.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -39,33 +41,54 @@ EDGE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
     |masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*
     |subscribe|toolbar|widget)(?:$|[\s_-])""", re.VERBOSE | re.IGNORECASE)
 
-#: Labelled pages, invented for training: blocks in an element with the attribute `main` are main text.
-TRAINING_PAGES = (
-    """<body><header><a href=/>Home</a> <a href=/n>News</a></header><nav><ul><li><a href=/a>Sport</a><li><a href=/b>
-    Culture</a></ul></nav><div class=ad>Buy two lamps and get one more for free today.</div><article main><h1>Rain in the
-    valley</h1><p>It rained for nine days in the valley, and the river rose above the old bridge before the night was
-    over.</p><p>Nobody was hurt.</p><p>See the <a href=/m>map of the river</a> for all the places where the road is closed
-    this week.</p></article><footer>Copyright of the valley paper. All rights are reserved by its owners.</footer></body>""",
-    """<body><div id=menu><a href=/1>One</a> <a href=/2>Two</a></div><div main><h2>How to bake bread</h2><p>Mix the flour
-    with water and salt, knead it for ten minutes, and leave the dough in a warm place until it has doubled.</p><p>Then bake
-    it.</p><p>The crust should sound hollow when you knock on it, which takes about forty minutes in a hot oven.</p></div>
-    <div class=comments><p>I tried this last week with my children and it came out very well, so thank you for it.</p>
-    <p>Great!</p></div><div class=footer>Contact us at the address of the bakery in the main street of the town.</div></body>""",
-    """<body><div class="cookie notice">We use cookies to make this site better for you and for all of our partners.</div>
-    <main main><p>Yes.</p></main><aside><p>Read more about the town and its people in our special weekend edition now.</p>
-    </aside><footer>Made by us.</footer></body>""",
-    """<body><a href=/x>Start</a><p><a href=/y>Older stories</a> <a href=/z>Newer stories</a></p><div main><p>The council met
-    on Monday to speak about the new school, and most of the members were in favour of the plan for it.</p><p>It costs a
-    lot.</p><p>Work on the building begins in spring, if the weather allows it, and ends before the next winter.</p></div>
-    <p><a href=/t>Terms of use</a> <a href=/p>Privacy</a> <a href=/c>Contact</a></p></body>""",
-    """<body><article main><h1>Short note</h1><p>The shop is closed on Friday.</p><ul><li>Bread</li><li>Milk</li></ul>
-    </article><section class=related><h3>More stories</h3><a href=/1>The harbour at night</a></section>
-    <section id=comments><p>Why on Friday? I always come on Fridays, and so do all of my neighbours from the hill.</p>
-    </section></body>""",
-    """<body><article main><p>Old.</p><p>The castle was built on the rock above the lake by a duke whose name nobody knows
-    any more, and it burned down twice.</p><div class=promo main=no>Book your tour of the castle with our partner and save
-    ten percent on it.</div><p>Today it is a museum with a café.</p></article><div>12 | 13 | 14</div></body>""",
+#: Parts of invented pages for training; blocks in an element with the attribute `main` are main text.  Every start
+#: is put before every article, and every end behind it.
+STARTS = (
+    "",
+    "<header><a href=/>Home</a> <a href=/n>News</a></header><nav><ul><li><a href=/a>Sport</a><li><a href=/b>Culture</a></ul></nav>",
+    "<div id=menu><a href=/1>One</a> <a href=/2>Two</a></div><div class=ad>Buy two lamps and get one more for free today.</div>",
+    """<div class="cookie notice">We use cookies to make this site better for you and for all of our partners.</div>""",
+    "<ul><li><a href=/x>Start</a><li><a href=/y>Older stories</a><li><a href=/z>Newer stories of this week</a></ul>",
 )
+ARTICLES = (
+    """<article main><h1>Rain in the valley</h1><p>It rained for nine days in the valley, and the river rose above the old
+    bridge before the night was over.</p><p>Nobody was hurt.</p><p>See the <a href=/m>map of the river</a> for all the places
+    where the road is closed this week.</p></article>""",
+    """<div main><h2>How to bake bread</h2><p>Mix the flour with water and salt, knead it for ten minutes, and leave the dough
+    in a warm place until it has doubled.</p><p><a href=/v>Watch how to knead it</a></p><p>Then bake it.</p><p>The crust should
+    sound hollow when you knock on it, which takes about forty minutes in a hot oven.</p></div>""",
+    "<main main><p>Yes.</p></main>",
+    "<div main><p>The shop is closed on Friday.</p></div>",
+    """<div main><p>The council met on Monday to speak about the new school, and most of the members were in favour of the plan
+    for it.</p></div>""",
+    """<article main><h1>Short note</h1><p>We sell this today:</p><ul><li>Bread</li><li>Milk</li></ul></article>""",
+    """<article main><p>Old.</p><p>The castle was built on the rock above the lake by a duke whose name nobody knows any more,
+    and it burned down twice.</p><div class=promo main=no>Book your tour of the castle with our partner and save ten percent on
+    it.</div><p>Today it is a museum with a café.</p></article>""",
+)
+ENDS = (
+    "",
+    "<footer>Copyright of the valley paper. All rights are reserved by its owners.</footer>",
+    """<div class=comments><p>I tried this last week with my children and it came out very well, so thank you for it.</p>
+    <p>Great!</p></div><div class=footer>Contact us at the address of the bakery in the main street of the town.</div>""",
+    "<section class=related><h3>More stories</h3><a href=/1>The harbour at night</a></section>",
+    """<aside><p>Read more about the town and its people in our special weekend edition now.</p></aside><footer>Made by us.
+    </footer>""",
+    "<p><a href=/t>Terms of use</a></p><p><a href=/p>Privacy</a></p><p><a href=/c>Contact</a> <a href=/j>Jobs</a></p>",
+)
+
+
+def _line(words: int) -> str:
+    return " ".join(["word"] * words)
+
+
+#: The length of a text doesn't tell menus from lone links, so both come in all lengths, next to texts of all lengths.
+LENGTHS = (1, 4, 10, 30)
+LINKS = ("", *["<ul>" + f"<li><a href=/x>{_line(n)}</a>" * 4 + "</ul>" for n in LENGTHS])
+LINKED = tuple(f"<div main><p>{_line(a)}</p><p><a href=/x>{_line(b)}</a></p><p>{_line(c)}</p></div>"
+               for a, b, c in product(LENGTHS, repeat=3))
+TRAINING_PAGES = tuple(f"<body>{''.join(parts)}</body>" for parts in (*product(STARTS, ARTICLES, ENDS),
+                                                                     *product(LINKS, LINKED, LINKS)))
 
 
 class _Blocks(HTMLParser):

@@ -1,7 +1,9 @@
 """Rules, models, page text, mixing and encoding on small tables."""
 
 import base64
+import itertools
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -192,3 +194,18 @@ def test_estimated_rates_of_labellers():
     assert prior == pytest.approx(0.8, abs=0.03)
     assert [hit for _, hit in rates] == pytest.approx([0.8, 0.6, 0.4], abs=0.06)
     assert quality_model.posterior("-++", prior, rates) < 0.5 < quality_model.posterior("0+0", prior, rates)
+
+
+def test_page_text_is_the_whole_article_wherever_it_stands():
+    # Invented pages: every article with and without a menu, a notice and a footer around it.
+    tree = html_extract.train()
+    assert {"3", "5"} & set(re.findall(r"\((\d), ", repr(tree)))  # link densities of the neighbours
+    articles = [["Only one line"], ["Title", "A first paragraph with a few more words in it than the title.", "Ends short"],
+                ["Before the link", "A link alone", "After the link there is more text, and it goes on for a while.", "x"]]
+    menu = "<nav><a href=/>Home</a> <a href=/b>Blog</a></nav>", "<ul><li><a href=/>Home page</a><li><a href=/b>Our blog</a></ul>", ""
+    notice = "", "<div class=cookie-notice>This site stores small files on your computer when you read it.</div>"
+    footer = "", "<footer>All rights reserved</footer>", "<p><a href=/i>Imprint</a></p><p><a href=/p>Privacy</a></p>"
+    for article, *around in itertools.product(articles, menu, notice, footer):
+        body = "".join(f"<p><a href=/l>{line}</a></p>" if line == "A link alone" else f"<p>{line}</p>" for line in article)
+        page = f"<html><body>{around[0]}{around[1]}<div>{body}</div>{around[2]}"
+        assert html_extract.main_text(page, tree) == "\n".join(article), page
