@@ -42,10 +42,16 @@ def global_running_sum(df: DataFrame, order: list, value: str, num_partitions: i
                  .drop("_pid", "_lpos", "_lsum", "_pos_off", "_sum_off"))
 
 
-def array_median(arr: Column) -> Column:
-    """Median of a numeric array (mean of the two middle values for even sizes); NULL if empty."""
-    s = F.array_sort(arr)
+def sorted_median(s: Column) -> Column:
+    """Median of a sorted numeric array (mean of the two middle values for even sizes); NULL if empty.
+
+    The array is read several times, so sort it in a column of its own.
+    """
     n = F.size(s)
     mid_hi = F.try_element_at(s, (F.floor(n / 2) + 1).cast("int"))
     mid_lo = F.try_element_at(s, F.floor((n + 1) / 2).cast("int"))
     return F.when(n > 0, (mid_lo.cast("double") + mid_hi.cast("double")) / 2)
+
+
+def array_median(arr: Column) -> Column:
+    return sorted_median(F.array_sort(arr))

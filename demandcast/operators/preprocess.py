@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import checked_broadcast
-from ..functions.ordering import array_median
+from ..functions.ordering import sorted_median
 
 SERIES = ["store_id", "sku_id"]
 
@@ -52,9 +52,10 @@ def clean_spikes(grid: DataFrame, h: int = 7, k: float = 5.0) -> DataFrame:
     """Isolated outliers against a centred rolling median and MAD become the median."""
     w = Window.partitionBy(*SERIES).orderBy(F.unix_date("sale_date")).rangeBetween(-h, h)
     y = F.col("units_sold").cast("double")
-    g = grid.withColumn("_win", F.collect_list(y).over(w))
-    g = g.withColumn("_med", array_median(F.col("_win")))
-    g = g.withColumn("_mad", array_median(F.transform("_win", lambda x: F.abs(x - F.col("_med")))))
+    g = grid.withColumn("_win", F.collect_list(y).over(w)).withColumn("_win", F.array_sort("_win"))
+    g = g.withColumn("_med", sorted_median(F.col("_win")))
+    g = g.withColumn("_dev", F.array_sort(F.transform("_win", lambda x: F.abs(x - F.col("_med")))))
+    g = g.withColumn("_mad", sorted_median(F.col("_dev")))
     outlier = (F.col("_mad") > 0) & (F.abs(y - F.col("_med")) > F.lit(k * 1.4826) * F.col("_mad"))
     outlier = F.coalesce(outlier, F.lit(False))
     return g.select(*SERIES, "sale_date", y.alias("units_sold"),

@@ -229,6 +229,9 @@ def _regression_group(regressors: tuple, max_order: int):
         else:
             beta = np.r_[y.mean() if len(y) else 0.0, np.zeros(x.shape[1] - 1)]
         resid = y - x[hist] @ beta
+        if len(resid):  # steps are days, so days without a row get values between their neighbours'
+            days = np.array([d.toordinal() for d in pdf.loc[hist, "sale_date"]])
+            resid = np.interp(np.arange(days[0], days[-1] + 1), days, resid)
         m = arima.fit_arima(resid, max_order, 1) if len(resid) else \
             {"d": 0, "ar": [], "ma": [], "intercept": 0.0, "tail": [0.0], "tail_resid": [], "sigma2": 1.0,
              "status": "no_history"}

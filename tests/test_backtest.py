@@ -57,3 +57,27 @@ def test_later_units_change_no_forecast(spark):
     for before, after in zip(forecasts(train), forecasts(later)):
         assert len(before) == 56 and np.isfinite(before["forecast"]).all()
         np.testing.assert_allclose(before["forecast"], after["forecast"])
+
+
+def test_segments_have_models_of_their_own(spark):
+    # Made-up panel: a promotion doubles the units of one category and halves those of the other.
+    rows = [(dt.date(2024, 12, 31) - dt.timedelta(n), f"S{i}", k, f"S{i}_{k}", k, 10.0 * (2.0 if k == "a" else 0.5) ** (n % 5 == 0), int(n % 5 == 0))
+            for n in range(-28, 200) for i in range(3) for k in ("a", "b")]
+    panel = spark.createDataFrame(rows, "sale_date date, store_id string, sku_id string, series_id string, category string, "
+                                        "units_sold double, promo_flag int").withColumns(
+        {"price": F.lit(1.0), "regular_price": F.lit(1.0), "weather_temp_f": F.lit(60.0), "is_holiday": F.lit(0)})
+    future = panel.where("sale_date > '2024-12-31'").withColumn("units_sold", F.lit(None).cast("double"))
+    found = backtest.segment_forecasts(panel.where("sale_date <= '2024-12-31'"), future, "category", "2024-12-31")
+    error = {r[0]: r[1] for r in found.join(panel, ["store_id", "sku_id", "sale_date"]).groupBy("model_name")
+             .agg(F.avg(F.abs(F.col("predicted") - F.col("units_sold")))).collect()}
+    assert error["segment"] < 0.6 < error["single"]
+
+
+def test_regression_steps_are_days_even_if_days_are_missing(spark):
+    from demandcast.operators import univariate
+    first = dt.date(2024, 1, 1)
+    rows = [("s", "S", "K", first + dt.timedelta(n), float(n) if n < 200 else None, 0) for n in range(0, 230) if n >= 200 or n % 2 == 0]
+    table = spark.createDataFrame(rows, "series_id string, store_id string, sku_id string, sale_date date, units_sold double, promo_flag int")
+    out = univariate.fit_forecast_with_regressors(table.where("units_sold is not null"), table.where("units_sold is null"), ("promo_flag",))
+    for r in out.collect():
+        assert r["forecast"] == pytest.approx((r["sale_date"] - first).days, abs=3)
