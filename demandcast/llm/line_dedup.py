@@ -2,8 +2,8 @@
 
 Winnowing: each window is the shortest run of lines from a line on that has `min_words`
 words.  Its smallest line hash is its fingerprint, so that two equal windows always select
-the same line.  Fingerprints with the hash of their window are joined with their earliest
-position; each match is extended both ways, line by line, along the two documents; and the
+the same line.  The first place of each fingerprint and window in a document is joined with the earliest one
+of all documents; later places in the same document are compared with the one just before.  Each match is extended both ways, line by line, along the two documents; and the
 matched runs of `min_words` words or more are deleted from the later place.
 
 Documents are ordered by doc_id.  Every window that occurred earlier is deleted, and every
@@ -82,13 +82,20 @@ def repeated_lines(docs: DataFrame, text: str = "text", min_words: int = MIN_WOR
         for batch in batches:
             rows, found = [], []
             for i, (hashes, counts) in enumerate(zip(batch.column("hashes"), batch.column("counts"))):
-                windows = list(winnow(hashes.values.to_numpy(), counts.values.to_numpy(), min_words))
-                rows += [i] * len(windows)
-                found += windows
-            columns = list(zip(*found)) or [[], [], []]
+                last, firsts, backs = {}, [], set()
+                for fingerprint, window, at in winnow(hashes.values.to_numpy(), counts.values.to_numpy(), min_words):
+                    previous = last.get((fingerprint, window))
+                    if previous is None:
+                        firsts.append((fingerprint, window, at, 0))
+                    elif previous < at:
+                        backs.add(at - previous)
+                    last[fingerprint, window] = at
+                rows += [i] * (len(firsts) + len(backs))
+                found += firsts + [(0, 0, 0, back) for back in backs]
+            columns = list(zip(*found)) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "_key")]
-                + [pa.array(c, pa.int64()) for c in columns], ["doc_id", "_key", "fingerprint", "window", "at"])
+                + [pa.array(c, pa.int64()) for c in columns], ["doc_id", "_key", "fingerprint", "window", "at", "back"])
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,12 +107,15 @@ def repeated_lines(docs: DataFrame, text: str = "text", min_words: int = MIN_WOR
     lines = (docs.select("doc_id", row_key("doc_id", text).alias("_key"), whole_text(text).alias("_text"))
              .mapInArrow(hash_lines, f"doc_id {id_type}, _key binary, hashes array<bigint>, counts array<int>")
              .dropDuplicates(["_key"]).checkpoint())
-    windows = lines.mapInArrow(select_minima, f"doc_id {id_type}, _key binary, fingerprint bigint, window bigint, at bigint")
+    selected = lines.mapInArrow(select_minima, f"doc_id {id_type}, _key binary, fingerprint bigint, window bigint, "
+                                               "at bigint, back bigint")
+    windows = selected.where("back = 0")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "at")
     earliest = windows.groupBy("fingerprint", "window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     matches = (windows.join(earliest.where("n > 1"), ["fingerprint", "window"])
                .select("_key", F.col("first._key").alias("earlier_key"), (F.col("at") - F.col("first.at")).alias("shift"))
-               .where("_key != earlier_key or shift > 0").distinct())
+               .where("_key != earlier_key").distinct()
+               .unionByName(selected.where("back > 0").select("_key", F.col("_key").alias("earlier_key"), F.col("back").alias("shift"))))
     runs = (matches.join(lines.select("_key", "hashes", "counts"), "_key")
             .join(lines.select(F.col("_key").alias("earlier_key"), F.col("hashes").alias("earlier")), "earlier_key")
             .select("_key", "hashes", "counts", "earlier", "shift")

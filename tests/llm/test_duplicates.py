@@ -123,3 +123,11 @@ def test_empty_tables(no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
     assert simhash.near_duplicates(no_docs).count() == 0
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+
+
+def test_a_text_of_one_repeated_line_takes_no_more_time_than_others(spark):
+    # A made-up text; comparing each line with the first one would take hours.
+    text = "\n".join(["the same eight words in every single line"] * 100_000)
+    df = spark.createDataFrame([(1, text), (2, text + "\nend")], "doc_id bigint, text string")
+    gone = {r.doc_id: r.n_removed for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert gone == {1: 99_999, 2: 100_000}
