@@ -1,17 +1,21 @@
 """Interleaves sources so that every stretch of the result holds them in their target weights.
 
-Each source is a stream of blocks of `block_chars` characters.  Target weights become whole
-numbers of slots out of a frame.  The j-th block of a source with weight w may start at slot
-floor((j - 1) / w) and must be done by slot ceil(j / w); serving the released block with the
-earliest deadline meets all of them, so at any slot each source is less than one block away
-from its exact share.  The schedule of one frame repeats, which gives the slot of every block
-by a lookup: no task, and not the driver, goes through the blocks one by one.
+Each source is a stream of blocks of `block_chars` characters.  Time runs in slots, one per block on
+average.  The j-th block of a source with weight w may start at slot floor((j - 1) / w) and must be done by
+slot ceil(j / w); serving the released block with the earliest deadline meets all of them, so at any slot
+each source is less than one block away from its share.  This is worked out once, for one frame of slots, in which
+each source has a whole number of them.  A block's frame and its place there follow from the exact
+weight, so that rounding never adds up: now and then two blocks share a slot, or one stays empty.
+No task, and not the driver, goes through the blocks one by one.
+
+The NAMED largest sources have slots of their own.  All others share the slots of their summed weight; each
+of them takes these in turns that follow from its own exact weight, starting at a random point.
 
 When a source runs out, its slots stay empty and the others close up in their old proportions.
 No row is dropped.  Documents of a source are taken in a pseudo-random order.
 
-Defined cases: null sources are one source of their own; a source without a target weight
-shares the weight of all unnamed ones; empty and null texts take no room in a block; an empty
+Defined cases: null sources are one source of their own; with given weights, all sources without one
+are mixed as a single source of the smallest weight; empty and null texts take no room in a block; an empty
 table gives an empty result.
 """
 
@@ -27,7 +31,7 @@ from .text import row_key, whole_text
 
 FRAME = 4096
 BLOCK_CHARS = 100_000
-#: Sources with a weight of their own; smaller ones share one.  It bounds what the driver sees.
+#: Sources with slots of their own; it bounds what the driver sees.
 NAMED = 1000
 
 
@@ -80,29 +84,40 @@ def mix(docs: DataFrame, weights: dict | None = None, text: str = "text", source
     name = F.when(F.col(source).isNull(), "null").otherwise(F.concat(F.lit("="), F.col(source).cast("string")))
     sized = docs.select("doc_id", row_key("doc_id", text).alias("_key"), F.col(source).alias("source"),
                         name.alias("_source"), F.length(whole_text(text)).cast("long").alias("_size")).checkpoint()
-    if weights is None:
-        rows = (sized.groupBy("_source").agg(F.sum("_size").alias("n")).orderBy(F.desc("n"), "_source").limit(NAMED))
-        target = tempered_weights({r["_source"]: r["n"] for r in rows.collect()})
-    else:
+    if weights is not None:
         target = {"null" if s is None else f"={s}": float(w) for s, w in weights.items() if w > 0}
-    target.setdefault("other", min(target.values(), default=1.0))
+        sized = sized.withColumn("_source", F.when(F.col("_source").isin(*target), F.col("_source")).otherwise("other"))
+        target["other"] = min(target.values(), default=1.0)
+    # A source is cut into stretches by hash, so that no task gets a whole source.
+    sizes = sized.groupBy("_source").agg(F.sum("_size").alias("_chars"), F.ceil(F.count(F.lit(1)) / 20_000).alias("_cuts")) \
+        .withColumn("_weight", F.sqrt(F.greatest(F.col("_chars"), F.lit(1)))).checkpoint()
+    named = {r["_source"]: r for r in sizes.orderBy(F.desc("_chars"), "_source").limit(
+        NAMED if weights is None else len(target)).collect()}
+    if weights is None:
+        target = tempered_weights({s: r["_chars"] for s, r in named.items()})
+        rest = sizes.where(~F.col("_source").isin(*named)).agg(F.sum("_weight")).first()[0]
+        if rest or not target:
+            target["other"] = rest or 1.0
     if len(target) > frame:
         raise ValueError(f"{len(target)} weighted sources don't fit a frame of {frame} slots")
-    slots = whole_slots(target, frame)
+    slots, total = whole_slots(target, frame), sum(target.values())
     seen: dict = dict.fromkeys(slots, 0)
     pattern = []
     for slot, s in enumerate(schedule(slots)):
         pattern.append((s, seen[s], slot))
         seen[s] += 1
-    plan = spark.createDataFrame(pattern, "_source string, _turn bigint, _slot bigint")  # `frame` rows
-    shares = spark.createDataFrame(list(slots.items()), "_source string, _slots bigint")
-    known = sized.join(F.broadcast(shares), "_source", "left").withColumn(
-        "_source", F.when(F.col("_slots").isNull(), "other").otherwise(F.col("_source"))).withColumn(
-        "_slots", F.coalesce("_slots", F.lit(slots["other"]).cast("long")))
-
-    # A source is cut into stretches by hash, so that no task gets a whole source.
-    totals = known.groupBy("_source").agg(F.ceil(F.count(F.lit(1)) / 20_000).alias("_cuts"))  # a row per share
-    cut = known.join(F.broadcast(totals), "_source").withColumn("_cut", F.pmod(F.xxhash64("_key", F.lit(1)), "_cuts"))
+    plan = spark.createDataFrame(pattern, "_share string, _turn bigint, _slot bigint")  # `frame` rows
+
+    # _quota is the exact number of a source's blocks in a frame, _slots the whole number of slots for them.
+    shares = spark.createDataFrame([(s, r["_cuts"], target[s] / total * frame, s, slots[s], 0.5) for s, r in named.items()],
+                                   "_source string, _cuts bigint, _quota double, _share string, _slots int, _phase double")
+    cut = sized.join(F.broadcast(shares), "_source")
+    if weights is None and "other" in slots:
+        small = sizes.select("_source", "_cuts", (F.col("_weight") / total * frame).alias("_quota"), F.lit("other").alias("_share"),
+                             F.lit(slots["other"]).alias("_slots"),
+                             (F.pmod(F.xxhash64("_source"), F.lit(1 << 20)) / (1 << 20)).alias("_phase"))
+        cut = cut.unionByName(sized.join(F.broadcast(shares), "_source", "left_anti").join(small, "_source"))
+    cut = cut.withColumn("_cut", F.pmod(F.xxhash64("_key", F.lit(1)), "_cuts"))
     stretches = cut.groupBy("_source", "_cut").agg(F.sum("_size").alias("_sum"))
     before = F.sum("_sum").over(Window.partitionBy("_source").orderBy("_cut")) - F.col("_sum")
     stretches = stretches.select("_source", "_cut", before.alias("_before"))
@@ -112,10 +127,11 @@ def mix(docs: DataFrame, weights: dict | None = None, text: str = "text", source
               .join(stretches, ["_source", "_cut"])
               .withColumn("offset", F.col("_before") + F.col("_inside"))
               .withColumn("block", F.floor(F.col("offset") / block_chars))
-              .withColumn("_turn", F.col("block") % F.col("_slots"))
-              .join(F.broadcast(plan), ["_source", "_turn"]))
+              .withColumn("_frames", (F.col("block") + F.col("_phase")) / F.col("_quota"))
+              .withColumn("_turn", F.floor((F.col("_frames") - F.floor("_frames")) * F.col("_slots")))
+              .join(F.broadcast(plan), ["_share", "_turn"]))
     return placed.select("doc_id", "_key", "source", "block",
-                         (F.floor(F.col("block") / F.col("_slots")) * frame + F.col("_slot")).alias("slot"), "offset")
+                         (F.floor("_frames") * frame + F.col("_slot")).alias("slot"), "offset")
 
 
 def mixed_documents(docs: DataFrame, weights: dict | None = None, text: str = "text", source: str = "source") -> DataFrame:

@@ -209,3 +209,18 @@ def test_page_text_is_the_whole_article_wherever_it_stands():
         body = "".join(f"<p><a href=/l>{line}</a></p>" if line == "A link alone" else f"<p>{line}</p>" for line in article)
         page = f"<html><body>{around[0]}{around[1]}<div>{body}</div>{around[2]}"
         assert html_extract.main_text(page, tree) == "\n".join(article), page
+
+
+@pytest.mark.parametrize("sources, named", [(5000, 1000), (21, 1000)])
+def test_sources_stay_near_their_share_for_ten_frames(spark, monkeypatch, sources, named):
+    # Made-up documents of one character, each a block of its own; all sources weigh the same.
+    monkeypatch.setattr(source_mix, "NAMED", named)
+    blocks = 10 * 512 * 8 // sources
+    docs = spark.range(sources * blocks).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"),
+                                                (F.col("id") % sources).alias("source"))
+    frame = 4096 if sources > 512 else 512
+    placed = source_mix.mix(docs, frame=frame, block_chars=1).orderBy("slot", "offset").toPandas()
+    assert len(placed) == sources * blocks
+    share = (placed["slot"] + 0.5) / sources
+    assert (placed["block"] + 0.5 - share).abs().max() < 1.5
+    assert placed.groupby("source")["slot"].is_monotonic_increasing.all()
