@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import checked_broadcast
+from ..functions.joins import checked_broadcast, null_safe_join
 from ..functions.ordering import sorted_median
 
 SERIES = ["store_id", "sku_id"]
@@ -149,9 +149,8 @@ def decompose(grid: DataFrame, weekly: int = 7, yearly_min_days: int = 730, year
                     (F.col("_y") - F.col("trend") - F.col("weekly") - F.col("yearly")).alias("remainder"))
 
 
-def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
-                    offsets=(7, 14, 21, 28)) -> DataFrame:
-    """Per series and holiday name: mean units on the holiday against same-weekday days nearby.
+def _holiday_and_nearby_rows(fact: DataFrame, calendar: DataFrame, region: str, offsets: tuple, keep: tuple = ()) -> DataFrame:
+    """The fact's rows on each holiday name's dates (`_is_hol`) and on its comparison days.
 
     Comparison days lie exactly 7, 14, 21 or 28 days before or after a date of
     that holiday and are not themselves a date of the region's calendar.  The
@@ -168,9 +167,14 @@ def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
     roles = checked_broadcast(
         cal.select("holiday_name", F.col("holiday_date").alias("sale_date"), F.lit(True).alias("_is_hol"))
            .unionByName(comp.select("holiday_name", "sale_date", F.lit(False).alias("_is_hol"))))
-    rows = fact.where(F.col("units_sold").isNotNull()).select(*SERIES, "sale_date", "units_sold")
+    return fact.where(F.col("units_sold").isNotNull()).select(*SERIES, *keep, "sale_date", "units_sold").join(roles, "sale_date")
+
+
+def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
+                    offsets=(7, 14, 21, 28)) -> DataFrame:
+    """Per series and holiday name: mean units on the holiday against same-weekday days nearby."""
     units = F.col("units_sold")
-    out = (rows.join(roles, "sale_date")
+    out = (_holiday_and_nearby_rows(fact, calendar, region, offsets)
                .groupBy(*SERIES, "holiday_name")
                .agg(F.count_if(F.col("_is_hol")).alias("n_holiday_days"),
                     F.avg(F.when(F.col("_is_hol"), units)).alias("holiday_mean"),
@@ -179,3 +183,48 @@ def holiday_effects(fact: DataFrame, calendar: DataFrame, region: str = "US",
     return out.select(*SERIES, "holiday_name", "n_holiday_days", "holiday_mean", "baseline_mean",
                       F.when(F.col("baseline_mean") != 0, F.col("holiday_mean") / F.col("baseline_mean"))
                       .alias("lift"))
+
+
+def pooled_holiday_lifts(fact: DataFrame, calendar: DataFrame, region: str = "US", offsets=(7, 14, 21, 28)) -> DataFrame:
+    """Per series and holiday name, the series' own lift drawn towards that of its category.
+
+    A series that saw a holiday once or twice has a noisy lift.  How far it is drawn depends on its noise,
+    judged by the comparison days, against how much the lifts of the category's series truly differ
+    (the random-effects estimate of DerSimonian and Laird, 1986).  `own_weight` is the share of the own lift.
+
+    A series without sales on its comparison days has no own lift and gets the category's.  Without any
+    such lift in the category, all lifts are null.  Rows without a category form a category of their own.
+    """
+    units, holiday = F.col("units_sold").cast("double"), F.col("_is_hol")
+    series = (_holiday_and_nearby_rows(fact, calendar, region, offsets, ("category",))
+              .groupBy(*SERIES, "holiday_name")
+              .agg(F.max("category").alias("category"), F.count_if(holiday).alias("n_holiday_days"),
+                   F.count_if(~holiday).alias("_days"), F.avg(F.when(holiday, units)).alias("_mean"),
+                   F.avg(F.when(~holiday, units)).alias("_base"), F.var_samp(F.when(~holiday, units)).alias("_var"))
+              .where(F.col("n_holiday_days") >= 1))
+    usable = F.col("_base") > 0
+    # Days vary at least as much as counts do by chance, also where a few days happen to agree.
+    spread = F.greatest(F.coalesce("_var", F.lit(0.0)), F.col("_base")) / F.col("_base") ** 2
+    series = series.withColumns({
+        "lift": F.when(usable, F.col("_mean") / F.col("_base")),
+        "_noise": F.when(usable, spread * (1 / F.col("n_holiday_days") + 1 / F.col("_days")))})
+    group = ["category", "holiday_name"]
+    # Noise grows with the lift's size.  The group's ratio of totals scales it for all of its series alike.
+    w, lift = 1 / F.col("_noise"), F.col("lift")
+    expected = F.col("_base") * F.col("n_holiday_days")
+    sums = series.where(usable).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_k"), F.sum(w).alias("_w"), F.sum(w * w).alias("_ww"), F.sum(w * lift).alias("_wl"),
+        F.sum(w * lift * lift).alias("_wll"), (F.sum(F.col("_mean") * F.col("n_holiday_days")) / F.sum(expected)).alias("_ratio"))
+    scale = F.greatest(F.col("_ratio"), F.lit(0.01)) ** 2
+    excess = F.col("_wll") - F.col("_wl") ** 2 / F.col("_w") - scale * (F.col("_k") - 1)
+    room = F.col("_w") - F.col("_ww") / F.col("_w")
+    groups = sums.select(*group, scale.alias("_scale"),
+                         F.when(F.col("_k") > 1, F.greatest(excess / F.nullif(room, F.lit(0.0)), F.lit(0.0)))
+                         .otherwise(F.lit(0.0)).alias("_between"))
+    rows = null_safe_join(series, groups, group, "left").withColumn("_noise", F.col("_noise") * F.col("_scale"))
+    weight = 1 / (F.col("_noise") + F.col("_between"))
+    centres = rows.where(usable).groupBy(*group).agg((F.sum(weight * lift) / F.sum(weight)).alias("category_lift"))
+    own = F.when(usable, F.col("_between") / (F.col("_noise") + F.col("_between"))).otherwise(F.lit(0.0))
+    return null_safe_join(rows, centres, group, "left").select(
+        *SERIES, "category", "holiday_name", "n_holiday_days", "lift", "category_lift", own.alias("own_weight"),
+        (own * F.coalesce(lift, F.lit(0.0)) + (1 - own) * F.col("category_lift")).alias("pooled_lift"))

@@ -45,6 +45,12 @@ def holiday_effects(spark: SparkSession, data_dir: str, region: str = "US") -> D
     return preprocess.holiday_effects(s.fact, s.holidays, region)
 
 
+def pooled_holiday_lifts(spark: SparkSession, data_dir: str, region: str = "US") -> DataFrame:
+    """Each series' holiday lifts, drawn towards its category's the more, the less the series tells by itself."""
+    s = Stages(spark, data_dir)
+    return preprocess.pooled_holiday_lifts(s.fact, s.holidays, region)
+
+
 def intermittent_demand_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth, erratic, intermittent or lumpy class of each series from ADI and CV squared."""
     return profiles.demand_classes(fill_missing_days_zero(spark, data_dir))
