@@ -115,32 +115,51 @@ def katz_by_hand(texts):
     def held(n, f):
         return n * (f[n] if n <= 5 else 1)
 
-    share = {w: held(n, factor[0]) / sum(words.values()) for w, n in words.items()}
+    size = words.total()
+    share = {w: held(n, factor[0]) / size for w, n in words.items()}
     unseen, after = 1 - sum(share.values()), defaultdict(dict)
     for (h, w), n in pairs.items():
         after[h][w] = held(n, factor[1])
 
+    total, rest = {}, {}
+    for h, seen in after.items():
+        kept = sum(seen.values())
+        total[h] = before[h] if before[h] - kept > 1e-9 else before[h] + 1
+        rest[h] = (1 - kept / total[h]) / (1 - sum(share[x] for x in seen))
+
     def chance(h, w):
-        if h not in after:
-            return share.get(w, unseen)
-        total = before[h] if before[h] - sum(after[h].values()) > 1e-9 else before[h] + 1
-        rest = (1 - sum(after[h].values()) / total) / (1 - sum(share[x] for x in after[h]))
-        return after[h][w] / total if w in after[h] else rest * share.get(w, unseen)
+        return after[h][w] / total[h] if h in after and w in after[h] else rest.get(h, 1) * share.get(w, unseen)
 
     for h in list(after)[:20]:
         assert sum(chance(h, w) for w in [*words, None]) == pytest.approx(1)
     return lambda t: sum(math.log10(chance(h, w)) for h, w in zip([b"\n", *lm_score.tokens(t)], lm_score.tokens(t)))
 
 
-def test_language_model(spark, tmp_path):
+@pytest.mark.parametrize("most_numbered", [0, 6, 65_534])
+def test_language_model(spark, tmp_path, most_numbered):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"W{int(k)}" for k in rng.zipf(1.6, 40) % 60) for _ in range(60)] + [None, "", "new words only"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    got = {r.doc_id: r for r in lm_score.score_documents(df, str(tmp_path / "model")).collect()}
-    score = katz_by_hand([texts[i] or "" for i in got if not got[i].held_out])
+    got = {r.doc_id: r for r in lm_score.score_documents(df, str(tmp_path / "model"), most_numbered).collect()}
+    learned = [texts[i] or "" for i in got if not got[i].held_out]
+    score, counts = katz_by_hand(learned), Counter(w for t in learned for w in lm_score.tokens(t))
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
-        assert got[i].score == pytest.approx(score(text or "")) and got[i].n_tokens == len(lm_score.tokens(text or ""))
+        words = lm_score.tokens(text or "")
+        assert got[i].score == pytest.approx(score(text or "")) and got[i].n_tokens == len(words)
+        assert (got[i].n_known, got[i].train_tokens) == (sum(w in counts for w in words), counts.total())
+        assert got[i].base_score == pytest.approx(sum(
+            math.log10((counts[w] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for w in words))
+
+
+def test_language_model_of_more_words_than_are_numbered(spark, tmp_path):
+    # Made-up texts with 90,000 words, most of them seen twice or more, and a history that a third of all pairs begin with.
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"the w{int(k)} w{int(k) // 7}" for k in rng.integers(0, 90_000, 2000)) for _ in range(150)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    got = {r.doc_id: r for r in lm_score.score_documents(df, str(tmp_path / "model")).collect()}
+    score = katz_by_hand([texts[i] for i in got if not got[i].held_out])
+    assert all(got[i].score == pytest.approx(score(text)) for i, text in enumerate(texts))
 
 
 def test_schedule_stays_within_one_block():
