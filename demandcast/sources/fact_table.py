@@ -49,10 +49,12 @@ def refresh_fact(spark: SparkSession, raw_path: str, store_dim: DataFrame, sku_d
         changed = {_month(p) for p in built_from ^ set(clean.paths)}
         kept = [p for p in before.paths if _month(p) not in changed]
     new = [p for p in clean.paths if p not in built_from]
-    sales = tables.read_commit(spark, root, ingest.CLEAN_TABLE, replace(clean, paths=new)).select(*ingest.CLEAN_COLUMNS)
+    sales = tables.read_commit(spark, root, ingest.CLEAN_TABLE, replace(clean, paths=new))
+    # The clean files hold slices of months already.  Sorting before the attributes are joined moves narrow rows.
+    sales = sales.withColumns({c: F.col(c).cast("long") for c in PARTITIONS}).sortWithinPartitions(*PARTITIONS, *ingest.KEY)
     fact = curate(sales, store_dim, sku_dim)
     version = tables.new_version()
-    folder = tables.write_data(fact, root, name, version, PARTITIONS, ["store_id", "sku_id", "sale_date"])
+    folder = tables.write_data(fact, root, name, version, PARTITIONS, ingest.KEY, dealt=True)
     # A month may have no row of a known store and SKU, and then it has no folder.
     months = spark.read.schema(fact.schema).parquet(folder).select(*PARTITIONS).distinct().collect()
     paths = kept + [f"{folder}/sale_year={m.sale_year}/sale_month={m.sale_month}" for m in months]

@@ -28,3 +28,18 @@ def test_the_stored_fact_needs_one_shuffle_of_the_sales(spark, folder):
     assert plan.count("rangepartitioning") == 1 and "hashpartitioning(store_id" not in plan.replace("store_name", "")
     assert plan.count("Sort [") == 1
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, s.built_fact.collect()))
+
+
+def test_a_refresh_moves_no_fact_rows_between_tasks(spark, folder, tmp_path, monkeypatch):
+    written, write = {}, tables.write_data
+
+    def note(df, root, name, *rest, **more):
+        written[name] = plan_of(df)
+        path = write(df, root, name, *rest, **more)
+        written[f"{name} dealt"] = more.get("dealt")
+        return path
+    monkeypatch.setattr(tables, "write_data", note)
+    dims = frame(spark, "store_dim", [store("S1")]), frame(spark, "sku_dim", [sku("K1")])
+    fact_table.refresh_fact(spark, f"{folder}/store_sku_daily.parquet", *dims, str(tmp_path / "tables"))
+    assert "rangepartitioning" not in written["fact_sales_daily"] and written["fact_sales_daily dealt"]
+    assert fact_table.read_fact(spark, str(tmp_path / "tables")).count() == 4
