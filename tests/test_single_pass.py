@@ -43,3 +43,13 @@ def test_a_refresh_moves_no_fact_rows_between_tasks(spark, folder, tmp_path, mon
     fact_table.refresh_fact(spark, f"{folder}/store_sku_daily.parquet", *dims, str(tmp_path / "tables"))
     assert "rangepartitioning" not in written["fact_sales_daily"] and written["fact_sales_daily dealt"]
     assert fact_table.read_fact(spark, str(tmp_path / "tables")).count() == 4
+
+
+def test_the_daily_grid_reads_its_series_once(spark):
+    rows = [("S1", "K1", day("2024-01-01"), None), ("S1", "K1", day("2024-01-03"), 2), ("S1", "K1", day("2024-01-06"), 8),
+            ("S2", "K1", day("2024-01-01"), 1)]
+    grid = preprocess.regularize(spark.createDataFrame(rows, "store_id string, sku_id string, sale_date date, units_sold long"))
+    assert plan_of(grid).count("Scan ExistingRDD") == 1
+    found = [(r.store_id, r.sale_date.day, r.units_sold, r.filled) for r in grid.orderBy("store_id", "sale_date").collect()]
+    assert found == [("S1", 1, None, True), ("S1", 2, None, True), ("S1", 3, 2.0, False), ("S1", 4, 4.0, True),
+                     ("S1", 5, 6.0, True), ("S1", 6, 8.0, False), ("S2", 1, 1.0, False)]
