@@ -53,3 +53,12 @@ def test_the_daily_grid_reads_its_series_once(spark):
     found = [(r.store_id, r.sale_date.day, r.units_sold, r.filled) for r in grid.orderBy("store_id", "sale_date").collect()]
     assert found == [("S1", 1, None, True), ("S1", 2, None, True), ("S1", 3, 2.0, False), ("S1", 4, 4.0, True),
                      ("S1", 5, 6.0, True), ("S1", 6, 8.0, False), ("S2", 1, 1.0, False)]
+
+
+def test_the_drift_test_reads_the_grid_once(spark):
+    rows = [("S1", "K1", day("2024-01-01"), 1.0), ("S1", "K1", day("2024-01-02"), 3.0), ("S1", "K1", day("2024-01-04"), 9.0),
+            ("S2", "K1", day("2024-01-01"), 1.0)]
+    drift = preprocess.detect_drift(spark.createDataFrame(rows, "store_id string, sku_id string, sale_date date, units_sold double"))
+    assert plan_of(drift).count("Scan ExistingRDD") == 1
+    assert [(r.store_id, r.n_diffs, r.mean_diff, r.t_stat, r.has_drift) for r in drift.orderBy("store_id").collect()] == [
+        ("S1", 1, 2.0, None, False), ("S2", 0, None, None, False)]
