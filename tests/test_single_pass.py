@@ -62,3 +62,8 @@ def test_the_drift_test_reads_the_grid_once(spark):
     assert plan_of(drift).count("Scan ExistingRDD") == 1
     assert [(r.store_id, r.n_diffs, r.mean_diff, r.t_stat, r.has_drift) for r in drift.orderBy("store_id").collect()] == [
         ("S1", 1, 2.0, None, False), ("S2", 0, None, None, False)]
+
+
+def test_the_global_models_training_rows_are_built_once(spark, folder):
+    train = model_jobs._covariate_train(base.Stages(spark, folder))
+    assert "FileScan" not in plan_of(train) and train.count() == 4
