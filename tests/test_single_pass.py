@@ -67,3 +67,15 @@ def test_the_drift_test_reads_the_grid_once(spark):
 def test_the_global_models_training_rows_are_built_once(spark, folder):
     train = model_jobs._covariate_train(base.Stages(spark, folder))
     assert "FileScan" not in plan_of(train) and train.count() == 4
+
+
+def test_attributions_explain_the_rows_that_the_model_was_fitted_on(spark, folder, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def save(spark, data_dir, budget_seconds=None, train=None):
+        assert train is not None and train.count() == 4
+        raise Stop
+    monkeypatch.setattr(model_jobs, "save_global", save)
+    with pytest.raises(Stop):
+        model_jobs.feature_attributions(spark, folder)
