@@ -20,6 +20,25 @@ def folder(spark, tmp_path):
                         store_dim=[store("S1")], sku_dim=[sku("K1")])
 
 
+def test_the_daily_grid_reads_its_series_once(spark):
+    rows = [("S1", "K1", day("2024-01-01"), None), ("S1", "K1", day("2024-01-03"), 2), ("S1", "K1", day("2024-01-06"), 8),
+            ("S2", "K1", day("2024-01-01"), 1)]
+    grid = preprocess.regularize(spark.createDataFrame(rows, "store_id string, sku_id string, sale_date date, units_sold long"))
+    assert plan_of(grid).count("Scan ExistingRDD") == 1
+    found = [(r.store_id, r.sale_date.day, r.units_sold, r.filled) for r in grid.orderBy("store_id", "sale_date").collect()]
+    assert found == [("S1", 1, None, True), ("S1", 2, None, True), ("S1", 3, 2.0, False), ("S1", 4, 4.0, True),
+                     ("S1", 5, 6.0, True), ("S1", 6, 8.0, False), ("S2", 1, 1.0, False)]
+
+
+def test_the_drift_test_reads_the_grid_once(spark):
+    rows = [("S1", "K1", day("2024-01-01"), 1.0), ("S1", "K1", day("2024-01-02"), 3.0), ("S1", "K1", day("2024-01-04"), 9.0),
+            ("S2", "K1", day("2024-01-01"), 1.0)]
+    drift = preprocess.detect_drift(spark.createDataFrame(rows, "store_id string, sku_id string, sale_date date, units_sold double"))
+    assert plan_of(drift).count("Scan ExistingRDD") == 1
+    assert [(r.store_id, r.n_diffs, r.mean_diff, r.t_stat, r.has_drift) for r in drift.orderBy("store_id").collect()] == [
+        ("S1", 1, 2.0, None, False), ("S2", 0, None, None, False)]
+
+
 def test_the_stored_fact_needs_one_shuffle_of_the_sales(spark, folder):
     s = base.Stages(spark, folder)
     order = [*ingest.MONTH, *ingest.KEY]
@@ -45,25 +64,6 @@ def test_a_refresh_moves_no_fact_rows_between_tasks(spark, folder, tmp_path, mon
     assert fact_table.read_fact(spark, str(tmp_path / "tables")).count() == 4
 
 
-def test_the_daily_grid_reads_its_series_once(spark):
-    rows = [("S1", "K1", day("2024-01-01"), None), ("S1", "K1", day("2024-01-03"), 2), ("S1", "K1", day("2024-01-06"), 8),
-            ("S2", "K1", day("2024-01-01"), 1)]
-    grid = preprocess.regularize(spark.createDataFrame(rows, "store_id string, sku_id string, sale_date date, units_sold long"))
-    assert plan_of(grid).count("Scan ExistingRDD") == 1
-    found = [(r.store_id, r.sale_date.day, r.units_sold, r.filled) for r in grid.orderBy("store_id", "sale_date").collect()]
-    assert found == [("S1", 1, None, True), ("S1", 2, None, True), ("S1", 3, 2.0, False), ("S1", 4, 4.0, True),
-                     ("S1", 5, 6.0, True), ("S1", 6, 8.0, False), ("S2", 1, 1.0, False)]
-
-
-def test_the_drift_test_reads_the_grid_once(spark):
-    rows = [("S1", "K1", day("2024-01-01"), 1.0), ("S1", "K1", day("2024-01-02"), 3.0), ("S1", "K1", day("2024-01-04"), 9.0),
-            ("S2", "K1", day("2024-01-01"), 1.0)]
-    drift = preprocess.detect_drift(spark.createDataFrame(rows, "store_id string, sku_id string, sale_date date, units_sold double"))
-    assert plan_of(drift).count("Scan ExistingRDD") == 1
-    assert [(r.store_id, r.n_diffs, r.mean_diff, r.t_stat, r.has_drift) for r in drift.orderBy("store_id").collect()] == [
-        ("S1", 1, 2.0, None, False), ("S2", 0, None, None, False)]
-
-
 def test_the_global_models_training_rows_are_built_once(spark, folder):
     train = model_jobs._covariate_train(base.Stages(spark, folder))
     assert "FileScan" not in plan_of(train) and train.count() == 4
@@ -79,3 +79,11 @@ def test_attributions_explain_the_rows_that_the_model_was_fitted_on(spark, folde
     monkeypatch.setattr(model_jobs, "save_global", save)
     with pytest.raises(Stop):
         model_jobs.feature_attributions(spark, folder)
+
+
+def test_diagnostics_build_the_training_rows_once(spark, folder, monkeypatch):
+    calls, build = [], model_jobs.univariate_training_frame
+    monkeypatch.setattr(model_jobs, "univariate_training_frame", lambda s: calls.append(1) or build(s))
+    write_inputs(spark, folder, holiday_calendar=[])
+    found = {r.level: r for r in model_jobs.model_diagnostics(spark, folder).collect()}
+    assert len(calls) == 1 and found["overall"].n_series == 1
