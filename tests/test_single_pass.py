@@ -2,7 +2,7 @@
 
 import pytest
 
-from demandcast.operators import preprocess
+from demandcast.operators import preprocess, selection
 from demandcast.plans import base, model_jobs
 from demandcast.sources import fact_table, ingest, tables
 
@@ -87,3 +87,13 @@ def test_diagnostics_build_the_training_rows_once(spark, folder, monkeypatch):
     write_inputs(spark, folder, holiday_calendar=[])
     found = {r.level: r for r in model_jobs.model_diagnostics(spark, folder).collect()}
     assert len(calls) == 1 and found["overall"].n_series == 1
+
+
+def test_other_series_are_left_out_of_the_training_rows_before_any_shuffle(spark, folder):
+    fact = base.Stages(spark, folder).fact
+    top = [selection.top_by_limit(fact, key) for key in ("store_id", "sku_id")]
+    train = selection.covariate_training_set(fact, *top)
+    lines = plan_of(train).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "units_sold" in line)
+    assert "Filter" in lines[scan - 1] and "= S1" in lines[scan - 1] and "= K1" in lines[scan - 1]
+    assert train.count() == 4
