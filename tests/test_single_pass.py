@@ -1,8 +1,9 @@
 """Jobs over the daily sales read and shuffle them once, however many steps use them."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from demandcast.operators import preprocess, selection
+from demandcast.operators import global_model, preprocess, selection
 from demandcast.plans import base, model_jobs
 from demandcast.sources import fact_table, ingest, tables
 
@@ -97,3 +98,21 @@ def test_other_series_are_left_out_of_the_training_rows_before_any_shuffle(spark
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "units_sold" in line)
     assert "Filter" in lines[scan - 1] and "= S1" in lines[scan - 1] and "= K1" in lines[scan - 1]
     assert train.count() == 4
+
+
+def test_the_ablation_builds_features_once_for_all_its_models(spark, tmp_path, monkeypatch):
+    folder = write_inputs(spark, tmp_path, store_sku_daily=[sale(d, "S1", "K1", 4) for d in ("2024-12-01", "2024-12-09", "2025-01-03")],
+                          store_dim=[store("S1")], sku_dim=[sku("K1")])
+    built, dropped, build = [], [], global_model.feature_frame
+
+    class Two:
+        """Predicts two units for every row."""
+        spec, cutoff, profiles = global_model.DEFAULT_SPEC, "2024-12-31", None
+
+        def predict(self, features):
+            return features.withColumn("point", F.lit(2.0))
+    monkeypatch.setattr(global_model, "feature_frame", lambda *a, **k: built.append(1) or build(*a, **k))
+    monkeypatch.setattr(global_model, "search_and_fit", lambda *a, drop=(), **k: dropped.append(drop) or (Two(), None))
+    rows = model_jobs.feature_ablation_study(spark, folder).collect()
+    assert len(built) == 2 and len(set(dropped)) == len(rows) == 8  # one frame to learn from and one to score
+    assert {(r.n, r.wape, r.wape_increase) for r in rows} == {(1, 50.0, 0.0)}
